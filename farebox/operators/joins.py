@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are broadcast to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark df for broadcast only after checking it holds at most max_rows rows.
+
+    A larger table is returned unmarked, so Spark plans a shuffled join and
+    adaptive execution can still switch to a broadcast at run time.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
