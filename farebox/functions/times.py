@@ -3,24 +3,34 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A time text is a calendar date, a space or the letter T, and a clock time with
-# an optional fraction of a second, possibly wrapped in white space.
-WALLCLOCK_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?)\s*$"
+# White space stripped around a time text.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def parse_wallclock(text: Column) -> Column:
     """Parse a time text into TIMESTAMP_NTZ; anything else, including impossible dates, is null.
 
-    The value carries no zone, so a night when clocks change neither adds nor
-    loses an hour. The pattern gate keeps Spark's cast from accepting forms such
-    as a bare date.
+    Accepted: after stripping white space, YYYY-MM-DD, a space or the letter T,
+    then HH:MM:SS with an optional fraction of a second. The value carries no
+    zone, so a night when clocks change neither adds nor loses an hour. Fixed
+    positions of the separators are checked with cheap string tests; Spark's
+    native cast then checks the digits and rejects dates that do not exist.
     """
-    normalized = F.concat(
-        F.regexp_extract(text, WALLCLOCK_PATTERN, 1),
-        F.lit(" "),
-        F.regexp_extract(text, WALLCLOCK_PATTERN, 2),
+    t = F.btrim(text, F.lit(WHITE_SPACE))
+    n = F.length(t)
+
+    def at(pos: int) -> Column:
+        return F.substring(t, pos, 1)
+
+    shaped = (
+        ((n == 19) | ((n >= 21) & (at(20) == ".")))
+        & (at(5) == "-")
+        & (at(8) == "-")
+        & at(11).isin(" ", "T")
+        & (at(14) == ":")
+        & (at(17) == ":")
     )
-    return F.when(text.rlike(WALLCLOCK_PATTERN), normalized).try_cast("timestamp_ntz")
+    return F.when(shaped, t).try_cast("timestamp_ntz")
 
 
 def minutes_between(start: Column, end: Column) -> Column:

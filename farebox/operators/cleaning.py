@@ -91,8 +91,30 @@ def enrich(df: DataFrame) -> DataFrame:
 
 
 def clean_trips(raw: DataFrame) -> DataFrame:
-    """Raw trips (NaN already null) to clean, enriched trips."""
-    return enrich(keep_first(valid(parse_times(raw))))
+    """Raw trips (NaN already null) to clean, enriched trips.
+
+    The parse, the duration and the validity flag are computed once per row in
+    one projection. Invalid rows get a null pickup in the de-duplication key, so
+    they never share a key with a valid row, and they are dropped after the
+    keep-first step; a filter below the projection would repeat the parse for
+    every rule that reads a time.
+    """
+    parsed = parse_times(raw)
+    flagged = parsed.withColumn(
+        "_valid",
+        F.coalesce(
+            F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull() & is_valid(F.col("trip_duration_min")),
+            F.lit(False),
+        ),
+    ).withColumn("_key_pickup", F.when(F.col("_valid"), F.col(PICKUP)))
+    key = ("_key_pickup",) + tuple(c for c in DEDUP_KEY if c != PICKUP)
+    w = Window.partitionBy(*key).orderBy(F.col("row_id").asc())
+    kept = (
+        flagged.withColumn("_copy_rank", F.row_number().over(w))
+        .where(F.col("_valid") & (F.col("_copy_rank") == 1))
+        .drop("_copy_rank", "_valid", "_key_pickup")
+    )
+    return enrich(kept)
 
 
 def rejected_trips(raw: DataFrame) -> DataFrame:

@@ -49,6 +49,20 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast(df.schema[c].dataType)) for c in floats})
 
 
+def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan that arrives in fewer splits than the session has cores.
+
+    A small file stored as one row group is read by a single task; spreading it
+    lets parsing run on every core. Large inputs already arrive in many splits
+    and are left as they are. Hashing on a key keeps a retried task's output
+    identical.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def read_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trips as landed, one row per CSV line, with NaN read as null."""
-    return nan_to_null(read_table(spark, tables_dir, "trip_records"))
+    return nan_to_null(spread_small_scan(read_table(spark, tables_dir, "trip_records"), "row_id"))
