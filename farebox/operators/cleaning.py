@@ -90,14 +90,16 @@ def enrich(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
+def clean_trips(raw: DataFrame, observation=None) -> DataFrame:
     """Raw trips (NaN already null) to clean, enriched trips.
 
     The parse, the duration and the validity flag are computed once per row in
     one projection. Invalid rows get a null pickup in the de-duplication key, so
     they never share a key with a valid row, and they are dropped after the
     keep-first step; a filter below the projection would repeat the parse for
-    every rule that reads a time.
+    every rule that reads a time. An optional Observation collects the quality
+    counts (rows with both times, rows also valid) during whatever action runs
+    the plan, without a second scan.
     """
     parsed = parse_times(raw)
     flagged = parsed.withColumn(
@@ -107,6 +109,12 @@ def clean_trips(raw: DataFrame) -> DataFrame:
             F.lit(False),
         ),
     ).withColumn("_key_pickup", F.when(F.col("_valid"), F.col(PICKUP)))
+    if observation is not None:
+        flagged = flagged.observe(
+            observation,
+            F.count_if(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull()).alias("original_rows"),
+            F.count_if("_valid").alias("valid_rows"),
+        )
     key = ("_key_pickup",) + tuple(c for c in DEDUP_KEY if c != PICKUP)
     w = Window.partitionBy(*key).orderBy(F.col("row_id").asc())
     kept = (

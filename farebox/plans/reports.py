@@ -6,7 +6,7 @@ the lazy result; nothing runs until the caller acts on it.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import cleaning, dashboard, demand, summaries
+from farebox.operators import cleaning, dashboard, demand, freshness, summaries
 from farebox.sources.tables import read_table, read_trip_records
 
 
@@ -249,3 +249,10 @@ def top_demand_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_zones_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.top_zones_by_hour(clean(spark, tables_dir))
+
+
+# Landing
+
+
+def file_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return freshness.file_freshness(read_table(spark, tables_dir, "landing_files"), read_trip_records(spark, tables_dir))
