@@ -67,18 +67,19 @@ def _per_selection(clean: DataFrame, selections: DataFrame, dims: dict, parts: d
     return matched.groupBy("selection_id", *dims.keys()).agg(*[F.sum(name).alias(name) for name in parts])
 
 
-_KPI_PARTS = {
-    "trips": F.count(F.lit(1)),
-    "revenue": F.sum("total_amount"),
-    "fares": F.count("total_amount"),
-    "tips": F.sum("tip_amount"),
-    "tipped": F.count("tip_amount"),
-    "anomalies": F.count_if("is_anomaly"),
-}
+def _kpi_parts() -> dict:
+    return {
+        "trips": F.count(F.lit(1)),
+        "revenue": F.sum("total_amount"),
+        "fares": F.count("total_amount"),
+        "tips": F.sum("tip_amount"),
+        "tipped": F.count("tip_amount"),
+        "anomalies": F.count_if("is_anomaly"),
+    }
 
 
 def _kpis(clean: DataFrame, selections: DataFrame) -> DataFrame:
-    parts = _per_selection(clean, selections, {}, _KPI_PARTS)
+    parts = _per_selection(clean, selections, {}, _kpi_parts())
     return selections.select("selection_id").join(parts, "selection_id", "left").select(
         "selection_id",
         F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("total_trips"),
