@@ -240,14 +240,20 @@ def predict_demand(model: PipelineModel, requests: DataFrame, threshold: float =
         F.lit(False),
     )
     scored = score(model, zoned.withColumn("is_valid", is_valid))
-    prediction = F.when(F.col("is_valid"), F.col("prediction"))
-    return scored.select(
-        "request_id",
-        "hora",
-        "dia_semana",
-        "zona",
-        "is_valid",
-        prediction.alias("prediction"),
-        F.floor(F.greatest(prediction, F.lit(0.0))).cast("bigint").alias("estimated_trips"),
-        (prediction > threshold).alias("is_high_demand"),
+    masked = scored.withColumn("prediction", F.when(F.col("is_valid"), F.col("prediction")))
+    return classify_demand(masked, threshold).select(
+        "request_id", "hora", "dia_semana", "zona", "is_valid", "prediction", "estimated_trips", "is_high_demand"
+    )
+
+
+def classify_demand(scored: DataFrame, threshold: float = HIGH_DEMAND) -> DataFrame:
+    """Estimated trips (prediction clamped at 0, truncated) and the high-demand flag (raw prediction above threshold)."""
+    prediction = F.col("prediction")
+    return scored.withColumns(
+        {
+            "estimated_trips": F.when(
+                prediction.isNotNull(), F.floor(F.greatest(prediction, F.lit(0.0))).cast("bigint")
+            ),
+            "is_high_demand": prediction > threshold,
+        }
     )
