@@ -525,12 +525,16 @@ def approx_median_duration_by_hour(clean: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def approx_distinct_cells(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per date, a HyperLogLog++ estimate of distinct pickup cells and the exact trip count."""
+def approx_distinct_cells(clean: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per date, a mergeable HLL sketch estimate of distinct pickup cells and the exact trip count.
+
+    Sketches stay exact-size lists while a date has few cells and switch to
+    HLL registers (relative standard error about 1.04 / sqrt(2^lg_config_k),
+    1.6% by default) as the count grows. A cell is encoded as one long.
+    """
     located = clean.where(F.col("pickup_latitude").isNotNull() & F.col("pickup_longitude").isNotNull())
+    cell_id = cell(F.col("pickup_latitude")) * F.lit(100_000) + cell(F.col("pickup_longitude"))
     return located.groupBy(F.to_date(PICKUP).alias("date")).agg(
         _count().alias("trips"),
-        F.approx_count_distinct(
-            F.struct(cell(F.col("pickup_latitude")), cell(F.col("pickup_longitude"))), rsd
-        ).alias("cells"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(cell_id, lg_config_k)).alias("cells"),
     )
