@@ -53,14 +53,31 @@ def trip_times(raw: DataFrame) -> DataFrame:
     )
 
 
+def flag_rows(parsed: DataFrame) -> DataFrame:
+    """Add _timed (both times parsed) and _valid (timed and no range rule broken), computed once per row.
+
+    The non-deterministic _task column keeps Catalyst from pushing later
+    filters on the flags through this projection, which would copy the time
+    parsing into the filter once for every rule that reads a time.
+    """
+    timed_row = F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull()
+    return parsed.withColumns(
+        {
+            "_timed": timed_row,
+            "_valid": F.coalesce(timed_row & is_valid(F.col("trip_duration_min")), F.lit(False)),
+            "_task": F.spark_partition_id(),
+        }
+    )
+
+
 def timed(parsed: DataFrame) -> DataFrame:
     """Rows whose two times parsed."""
-    return parsed.where(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull())
+    return flag_rows(parsed).where("_timed").drop("_timed", "_valid", "_task")
 
 
 def valid(parsed: DataFrame) -> DataFrame:
     """Timed rows that break no range rule; missing values break none."""
-    return timed(parsed).where(is_valid(F.col("trip_duration_min")))
+    return flag_rows(parsed).where("_valid").drop("_timed", "_valid", "_task")
 
 
 def keep_first(df: DataFrame, key=DEDUP_KEY, order: str = "row_id") -> DataFrame:
@@ -162,30 +179,23 @@ def duplicate_trips(raw: DataFrame) -> DataFrame:
 
 def quality_counts(raw: DataFrame) -> DataFrame:
     """Rows with both times, rows that also pass validation, and the difference, in one scan."""
-    parsed = parse_times(raw)
-    timed_row = F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull()
-    valid_row = timed_row & is_valid(F.col("trip_duration_min"))
+    flagged = flag_rows(parse_times(raw))
     return (
-        parsed.agg(
-            F.count_if(timed_row).alias("original_rows"),
-            F.count_if(valid_row).alias("valid_rows"),
-        )
+        flagged.agg(F.count_if("_timed").alias("original_rows"), F.count_if("_valid").alias("valid_rows"))
         .withColumn("removed_rows", F.col("original_rows") - F.col("valid_rows"))
     )
 
 
 def quality_counts_by_file(raw: DataFrame) -> DataFrame:
     """Per source file: rows read, rows timed, rows valid and rows kept as clean trips."""
-    parsed = parse_times(raw)
-    timed_row = F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull()
-    valid_row = timed_row & is_valid(F.col("trip_duration_min"))
-    per_file = parsed.groupBy("source_file").agg(
+    flagged = flag_rows(parse_times(raw))
+    per_file = flagged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(timed_row).alias("timed_rows"),
-        F.count_if(valid_row).alias("valid_rows"),
+        F.count_if("_timed").alias("timed_rows"),
+        F.count_if("_valid").alias("valid_rows"),
     )
     kept = (
-        keep_first(valid(parsed).select("row_id", "source_file", *DEDUP_KEY))
+        keep_first(flagged.where("_valid").select("row_id", "source_file", *DEDUP_KEY))
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("clean_rows"))
     )

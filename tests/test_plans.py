@@ -4,6 +4,7 @@ from farebox.plans import reports
 
 
 def _plan(df) -> str:
+    df.sparkSession.catalog.clearCache()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
