@@ -209,3 +209,30 @@ def quality_counts_by_file(raw: DataFrame) -> DataFrame:
             F.coalesce(F.col("clean_rows"), F.lit(0)).alias("clean_rows"),
         )
     )
+
+
+PARSE_TRIP_TIMES_SQL = "SELECT row_id, pickup, dropoff, trip_duration_min FROM parsed_trips"
+
+REJECTED_TRIPS_SQL = "SELECT row_id, source_file, reason FROM parsed_trips WHERE reason IS NOT NULL"
+
+REJECTION_REASON_COUNTS_SQL = "SELECT reason, count(*) AS rows FROM parsed_trips WHERE reason IS NOT NULL GROUP BY 1"
+
+QUALITY_COUNTS_SQL = """
+SELECT count_if(is_timed) AS original_rows, count_if(reason IS NULL) AS valid_rows,
+       count_if(is_timed) - count_if(reason IS NULL) AS removed_rows
+FROM parsed_trips
+"""
+
+DUPLICATE_TRIPS_SQL = """
+SELECT row_id, kept_row_id FROM (
+  SELECT row_id, min(row_id) OVER (PARTITION BY pickup, trip_distance, total_amount) AS kept_row_id
+  FROM parsed_trips WHERE reason IS NULL)
+WHERE row_id <> kept_row_id
+"""
+
+QUALITY_COUNTS_BY_FILE_SQL = """
+SELECT p.source_file, count(*) AS raw_rows, count_if(p.is_timed) AS timed_rows,
+       count_if(p.reason IS NULL) AS valid_rows, count(c.row_id) AS clean_rows
+FROM parsed_trips p LEFT JOIN clean_trips c ON c.row_id = p.row_id
+GROUP BY 1
+"""

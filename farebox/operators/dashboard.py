@@ -205,3 +205,60 @@ def selection_anomaly_report(clean: DataFrame, selections: DataFrame) -> DataFra
         F.col("total_amount").alias("Valor ($)"),
         payment_label(F.col("payment_type")).alias("Pagamento"),
     )
+
+
+# DuckDB statements for the per-selection tables; kept_trips pairs every
+# selection with the clean trips it keeps.
+_KEPT_TRIPS_SQL = """WITH kept_trips AS (
+  SELECT s.selection_id, c.* FROM clean_trips c JOIN dashboard_selections s
+    ON (s.years IS NULL OR list_contains(s.years, CAST(year(c.tpep_pickup_datetime) AS INTEGER)))
+   AND (s.periods IS NULL OR list_contains(s.periods, c.period)))"""
+_PAYMENT_LABEL_SQL = """CASE payment_type WHEN 1 THEN 'Cartão' WHEN 2 THEN 'Dinheiro' WHEN 3 THEN 'Isento'
+    WHEN 4 THEN 'Disputa' WHEN 5 THEN 'Desconhecido' WHEN 6 THEN 'Cancelado' ELSE 'Outros' END"""
+_VENDOR_LABEL_SQL = "CASE VendorID WHEN 1 THEN 'Creative Mobile' WHEN 2 THEN 'Verifone' ELSE 'Outros' END"
+
+SELECTED_TRIPS_SQL = _KEPT_TRIPS_SQL + " SELECT selection_id, row_id FROM kept_trips"
+
+HEADLINE_KPIS_SQL = _KEPT_TRIPS_SQL + """
+SELECT s.selection_id, count(k.row_id) AS total_trips, coalesce(sum(k.total_amount), 0) AS total_revenue,
+       avg(k.total_amount) AS avg_ticket, avg(k.tip_amount) AS avg_tip
+FROM dashboard_selections s LEFT JOIN kept_trips k ON k.selection_id = s.selection_id GROUP BY 1
+"""
+
+ANOMALY_COUNT_SQL = _KEPT_TRIPS_SQL + """
+SELECT s.selection_id, count_if(coalesce(k.is_anomaly, false)) AS anomalies
+FROM dashboard_selections s LEFT JOIN kept_trips k ON k.selection_id = s.selection_id GROUP BY 1
+"""
+
+DASHBOARD_REFRESH_SQL = _KEPT_TRIPS_SQL + """
+SELECT s.selection_id, count(k.row_id) AS total_trips, coalesce(sum(k.total_amount), 0) AS total_revenue,
+       avg(k.total_amount) AS avg_ticket, avg(k.tip_amount) AS avg_tip,
+       count_if(coalesce(k.is_anomaly, false)) AS anomalies
+FROM dashboard_selections s LEFT JOIN kept_trips k ON k.selection_id = s.selection_id GROUP BY 1
+"""
+
+HOURLY_DEMAND_SQL = _KEPT_TRIPS_SQL + " SELECT selection_id, hour, count(*) AS qtd FROM kept_trips GROUP BY 1, 2"
+
+WEEKDAY_DEMAND_SQL = _KEPT_TRIPS_SQL + """,
+days AS (SELECT CAST(d AS INTEGER) AS day_order,
+                ['Segunda', 'Terça', 'Quarta', 'Quinta', 'Sexta', 'Sábado', 'Domingo'][d] AS weekday_pt
+         FROM range(1, 8) t(d)),
+counts AS (SELECT selection_id, CAST(isodow(tpep_pickup_datetime) AS INTEGER) AS day_order, count(*) AS qtd
+           FROM kept_trips GROUP BY 1, 2)
+SELECT s.selection_id, d.day_order, d.weekday_pt, c.qtd
+FROM dashboard_selections s CROSS JOIN days d
+LEFT JOIN counts c ON c.selection_id = s.selection_id AND c.day_order = d.day_order
+"""
+
+PAYMENT_SHARE_SQL = _KEPT_TRIPS_SQL + f"""
+SELECT selection_id, payment_label, total_amount,
+       total_amount / nullif(sum(total_amount) OVER (PARTITION BY selection_id), 0) AS share
+FROM (SELECT selection_id, {_PAYMENT_LABEL_SQL} AS payment_label, coalesce(sum(total_amount), 0) AS total_amount
+      FROM kept_trips GROUP BY 1, 2)
+"""
+
+VENDOR_PERFORMANCE_SQL = _KEPT_TRIPS_SQL + f"""
+SELECT selection_id, {_VENDOR_LABEL_SQL} AS empresa_tech, coalesce(sum(total_amount), 0) AS receita,
+       avg(tip_amount) AS gorjeta_media
+FROM kept_trips GROUP BY 1, 2
+"""

@@ -42,3 +42,21 @@ def file_freshness(landing_files: DataFrame, raw: DataFrame) -> DataFrame:
         "max_pickup",
         F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
     )
+
+
+FILE_FRESHNESS_SQL = """
+WITH files AS (
+  SELECT file_name, min(landed_at) AS first_landed_at, count(*) AS landings
+  FROM landing_files WHERE suffix(file_name, '.csv') GROUP BY 1),
+pickups AS (SELECT source_file, pickup FROM parsed_trips),
+spans AS (SELECT source_file, count(*) AS raw_rows, min(pickup) AS min_pickup, max(pickup) AS max_pickup
+          FROM pickups GROUP BY 1),
+marks AS (
+  SELECT f.*, s.raw_rows, s.min_pickup, s.max_pickup,
+         (SELECT max(s2.max_pickup) FROM files f2 JOIN spans s2 ON s2.source_file = f2.file_name
+          WHERE f2.first_landed_at < f.first_landed_at) AS watermark
+  FROM files f LEFT JOIN spans s ON s.source_file = f.file_name)
+SELECT m.file_name, m.first_landed_at, m.landings, coalesce(m.raw_rows, 0) AS raw_rows, m.min_pickup, m.max_pickup,
+       (SELECT count(*) FROM pickups p WHERE p.source_file = m.file_name AND p.pickup < m.watermark) AS late_rows
+FROM marks m
+"""

@@ -9,11 +9,13 @@ the same raw tables as the Spark job.
 from pathlib import Path
 
 CLEAN_TRIPS_SQL = (Path(__file__).with_name("clean_trips.sql")).read_text()
+PARSED_TRIPS_SQL = (Path(__file__).with_name("parsed_trips.sql")).read_text()
 
 
 def over_clean_trips(statement: str) -> str:
-    """The statement with clean_trips defined from trip_records."""
+    """The statement with clean_trips (and parsed_trips, every raw row with its rule) defined from trip_records."""
     body = statement.strip()
+    relations = f"clean_trips AS ({CLEAN_TRIPS_SQL}),\nparsed_trips AS ({PARSED_TRIPS_SQL})"
     if body.upper().startswith("WITH "):
-        return f"WITH clean_trips AS ({CLEAN_TRIPS_SQL}),\n{body[5:]}"
-    return f"WITH clean_trips AS ({CLEAN_TRIPS_SQL})\n{body}"
+        return f"WITH {relations},\n{body[5:]}"
+    return f"WITH {relations}\n{body}"

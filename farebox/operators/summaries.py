@@ -44,6 +44,16 @@ def labelled_trips(clean: DataFrame) -> DataFrame:
     )
 
 
+LABELLED_TRIPS_SQL = """
+SELECT *,
+       CASE payment_type WHEN 1 THEN 'Cartão' WHEN 2 THEN 'Dinheiro' WHEN 3 THEN 'Isento'
+            WHEN 4 THEN 'Disputa' WHEN 5 THEN 'Desconhecido' WHEN 6 THEN 'Cancelado' ELSE 'Outros' END AS payment_label,
+       CASE VendorID WHEN 1 THEN 'Creative Mobile' WHEN 2 THEN 'Verifone' ELSE 'Outros' END AS empresa_tech,
+       ['Segunda', 'Terça', 'Quarta', 'Quinta', 'Sexta', 'Sábado', 'Domingo'][isodow(tpep_pickup_datetime)] AS weekday_pt
+FROM clean_trips
+"""
+
+
 def overall_metrics(clean: DataFrame) -> DataFrame:
     return clean.agg(
         _count().alias("total_trips"),

@@ -151,3 +151,15 @@ def stream_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_anomaly_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/alerts").drop("batch_id")
+
+
+# DuckDB statements for the stream outputs once every row has arrived.
+STREAM_HOURLY_DEMAND_SQL = """
+SELECT CAST(date_trunc('hour', tpep_pickup_datetime) AS TIMESTAMP) AS hour_start, count(*) AS trips
+FROM clean_trips GROUP BY 1
+"""
+
+STREAM_ANOMALY_ALERTS_SQL = """
+SELECT row_id, tpep_pickup_datetime AS pickup, total_amount, trip_distance, trip_duration_min
+FROM clean_trips WHERE is_anomaly
+"""

@@ -1,11 +1,12 @@
 """Each relational query against its DuckDB statement, over the same raw tables."""
 
+import datetime as dt
 import math
 
 import duckdb
 import pytest
 
-from farebox.operators import demand, summaries
+from farebox.operators import cleaning, dashboard, demand, freshness, summaries
 from farebox.operators.reference_sql import CLEAN_TRIPS_SQL, over_clean_trips
 from farebox.plans import reports
 
@@ -14,7 +15,7 @@ TABLES = ("trip_records", "landing_files", "demand_requests", "dashboard_selecti
 
 def _statements():
     pairs = {"clean_trip_rows": CLEAN_TRIPS_SQL}
-    for module in (summaries, demand):
+    for module in (cleaning, summaries, dashboard, demand, freshness):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()
@@ -29,6 +30,8 @@ STATEMENTS = _statements()
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else float(f"{v:.9g}")
     return v
