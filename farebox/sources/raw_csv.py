@@ -1,19 +1,24 @@
 """Read landed trip CSV files, matching each file's columns by its own header.
 
-Files in one landing area may list their columns in different orders. All
-files are read in one splittable scan as rows of positional text fields. The
-header line of every file (the one line whose fields are exactly the known
-column names) gives that file's name-to-position map; a small per-file table of
-headers is joined back to the data rows, and each typed column is picked from
-its file's position. No per-file work runs on the driver.
+Files in one landing area may list their columns in different orders. The
+header of every file is read on its own: the file listing is metadata only and
+Spark tasks read just the first line of each file, so this costs about a
+kilobyte per file. All data lines are then read in one splittable scan as rows
+of positional text fields, joined to their file's header (a table of one row per
+file, broadcast when the file count allows) and each typed column is picked
+from its file's position.
 """
 
+from urllib.parse import unquote
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.operators.joins import broadcast_if_small
-from farebox.sources.tables import CSV_TRIP_COLUMNS, RAW_TRIP_SCHEMA
+from farebox.operators.joins import BROADCAST_MAX_ROWS
+from farebox.sources.files import filesystem
+from farebox.sources.tables import RAW_TRIP_SCHEMA
 
 # Files with more columns than this keep only their first fields.
 MAX_FIELDS = 64
@@ -28,42 +33,66 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     text = F.when(text != "", text)
     if isinstance(data_type, T.StringType):
         return text
-    as_double = text.try_cast("double")
-    as_double = F.nanvl(as_double, F.lit(None).cast("double"))
+    as_double = F.nanvl(text.try_cast("double"), F.lit(None).cast("double"))
     if isinstance(data_type, T.DoubleType):
         return as_double
-    whole = F.coalesce(text.try_cast(data_type), F.when(as_double == F.floor(as_double), as_double.try_cast(data_type)))
-    return whole
+    return F.coalesce(text.try_cast(data_type), F.when(as_double == F.floor(as_double), as_double.try_cast(data_type)))
+
+
+def _first_lines(batches):
+    for pdf in batches:
+        names, headers = [], []
+        for path in pdf["path"]:
+            fs, local = filesystem(unquote(path))
+            with fs.open_input_stream(local) as stream:
+                head = b""
+                while b"\n" not in head:
+                    chunk = stream.read(4096)
+                    if not chunk:
+                        break
+                    head += chunk
+            names.append(local.rsplit("/", 1)[-1])
+            headers.append(head.split(b"\n", 1)[0].decode("utf-8").rstrip("\r"))
+        yield pd.DataFrame({"source_file": names, "header": headers})
+
+
+def file_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """(source_file, header fields) for every .csv file in landing_dir, reading only first lines."""
+    listing = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(landing_dir).select("path")
+    )
+    headers = listing.mapInPandas(_first_lines, "source_file string, header string")
+    return headers.select("source_file", F.split("header", ",").alias("_header"))
 
 
-def read_raw_trips(spark: SparkSession, landing_dir: str, columns=CSV_TRIP_COLUMNS) -> DataFrame:
+def read_raw_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every data line of every landed .csv file (case-sensitive suffix) as a typed raw trip row.
 
     source_file is the file's name. Files not ending in .csv are ignored.
     """
-    width = MAX_FIELDS
     lines = (
-        spark.read.schema(_positional_schema(width))
+        spark.read.schema(_positional_schema(MAX_FIELDS))
         .option("header", False)
-        .option("mode", "PERMISSIVE")
         .option("pathGlobFilter", "*.csv")
         .csv(landing_dir)
-        .select(F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_fields"), F.col("_metadata.file_name").alias("source_file"))
     )
-    known = F.array(*[F.lit(c) for c in columns])
-    present = F.filter(F.col("_fields"), lambda v: v.isNotNull())
-    is_header = (F.size(F.array_except(present, known)) == 0) & (
-        F.size(F.array_distinct(present)) == F.size(present)
-    ) & (F.size(present) > 0)
-    headers = lines.where(is_header).select("source_file", F.col("_fields").alias("_header"))
-    rows = lines.where(~is_header).join(broadcast_if_small(headers), "source_file", "inner")
+    fields = lines.select(
+        F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("_fields"),
+        F.col("_metadata.file_name").alias("source_file"),
+    )
+    headers = file_headers(spark, landing_dir)
+    if len(lines.inputFiles()) <= BROADCAST_MAX_ROWS:
+        headers = F.broadcast(headers)
+    rows = fields.join(headers, "source_file", "inner").where(
+        F.slice("_fields", 1, F.size("_header")) != F.col("_header")
+    )
     schema = {f.name: f.dataType for f in RAW_TRIP_SCHEMA.fields}
     picked = []
-    for name in schema:
+    for name, data_type in schema.items():
         if name == "source_file":
             picked.append(F.col("source_file"))
             continue
         pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
         text = F.when(pos > 0, F.element_at(F.col("_fields"), F.greatest(pos, F.lit(1))))
-        picked.append(_typed(text, schema[name]).alias(name))
+        picked.append(_typed(text, data_type).alias(name))
     return rows.select(*picked)

@@ -58,9 +58,8 @@ def raw_trip_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
     )
 
 
-def _new_clean_rows(batch: DataFrame, batch_id: int, clean_dir: str) -> DataFrame:
-    spark = batch.sparkSession
-    candidates = cleaning.clean_trips(nan_to_null(batch)).withColumn("pickup_month", F.trunc(F.to_date(PICKUP), "month"))
+def _new_clean_rows(candidates: DataFrame, batch_id: int, clean_dir: str) -> DataFrame:
+    spark = candidates.sparkSession
     if not _exists(clean_dir):
         return candidates
     seen = (
@@ -77,7 +76,13 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Clean one micro-batch and write its clean rows, alerts and aggregate deltas."""
     spark = batch.sparkSession
     clean_dir = f"{out_dir}/clean"
-    new_rows = _new_clean_rows(batch, batch_id, clean_dir).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    # The batch's candidates feed both the month list and the anti-join; a micro-batch is bounded, so keep it once.
+    candidates = (
+        cleaning.clean_trips(nan_to_null(batch))
+        .withColumn("pickup_month", F.trunc(F.to_date(PICKUP), "month"))
+        .persist()
+    )
+    new_rows = _new_clean_rows(candidates, batch_id, clean_dir).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     (
         new_rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -110,6 +115,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         .write.mode("overwrite")
         .parquet(f"{out_dir}/alerts/{part}")
     )
+    candidates.unpersist()
 
 
 def start_trip_stream(
