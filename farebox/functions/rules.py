@@ -59,10 +59,14 @@ def rejection_rules(
 
 
 def rejection_reason(pickup: Column, dropoff: Column, duration: Column) -> Column:
-    """Name of the first rule a row breaks, or null for a row that passes them all."""
+    """Name of the first rule a row breaks, or null for a row that passes them all.
+
+    One flat CASE with a branch per rule, which code generation can split into
+    small methods.
+    """
     reason = None
-    for name, broken in reversed(rejection_rules(pickup, dropoff, duration)):
-        reason = F.when(broken, F.lit(name)) if reason is None else F.when(broken, F.lit(name)).otherwise(reason)
+    for name, broken in rejection_rules(pickup, dropoff, duration):
+        reason = F.when(broken, F.lit(name)) if reason is None else reason.when(broken, F.lit(name))
     return reason
 
 

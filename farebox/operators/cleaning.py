@@ -53,31 +53,39 @@ def trip_times(raw: DataFrame) -> DataFrame:
     )
 
 
-def flag_rows(parsed: DataFrame) -> DataFrame:
-    """Add _timed (both times parsed) and _valid (timed and no range rule broken), computed once per row.
-
-    The non-deterministic _task column keeps Catalyst from pushing later
-    filters on the flags through this projection, which would copy the time
-    parsing into the filter once for every rule that reads a time.
+def where_computed(df: DataFrame, condition) -> DataFrame:
+    """Filter df on columns it computes, evaluating df's projection once per row.
+
+    Catalyst moves deterministic filters below projections and substitutes the
+    projected expressions into them. For the time parse, which many rules read,
+    that copies the parse into the filter once per rule, and the generated code
+    grows past what the JIT compiles. Catalyst never moves a filter below a
+    projection holding a non-deterministic column, so the filter reads an
+    always-true spark_partition_id() column computed next to the projection.
     """
+    marked = df.withColumn("_task", F.spark_partition_id())
+    return marked.where((F.col("_task") >= 0) & condition).drop("_task")
+
+
+def flag_rows(parsed: DataFrame) -> DataFrame:
+    """Add _timed (both times parsed) and _valid (timed and no range rule broken)."""
     timed_row = F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull()
     return parsed.withColumns(
         {
             "_timed": timed_row,
             "_valid": F.coalesce(timed_row & is_valid(F.col("trip_duration_min")), F.lit(False)),
-            "_task": F.spark_partition_id(),
         }
     )
 
 
 def timed(parsed: DataFrame) -> DataFrame:
     """Rows whose two times parsed."""
-    return flag_rows(parsed).where("_timed").drop("_timed", "_valid", "_task")
+    return where_computed(flag_rows(parsed), F.col("_timed")).drop("_timed", "_valid")
 
 
 def valid(parsed: DataFrame) -> DataFrame:
     """Timed rows that break no range rule; missing values break none."""
-    return flag_rows(parsed).where("_valid").drop("_timed", "_valid", "_task")
+    return where_computed(flag_rows(parsed), F.col("_valid")).drop("_timed", "_valid")
 
 
 def keep_first(df: DataFrame, key=DEDUP_KEY, order: str = "row_id") -> DataFrame:
@@ -143,13 +151,14 @@ def clean_trips(raw: DataFrame, observation=None) -> DataFrame:
 
 
 def rejected_trips(raw: DataFrame) -> DataFrame:
-    """Rows cleaning drops before de-duplication, with the first rule each breaks."""
+    """Rows cleaning drops before de-duplication, with the first rule each breaks.
+
+    The reason is computed once per row and filtered above its projection (see
+    where_computed).
+    """
     parsed = parse_times(raw)
     reason = rejection_reason(F.col(PICKUP), F.col(DROPOFF), F.col("trip_duration_min"))
-    return (
-        parsed.select("row_id", "source_file", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return where_computed(parsed.select("row_id", "source_file", reason.alias("reason")), F.col("reason").isNotNull())
 
 
 def rejection_reason_counts(raw: DataFrame) -> DataFrame:
@@ -195,7 +204,7 @@ def quality_counts_by_file(raw: DataFrame) -> DataFrame:
         F.count_if("_valid").alias("valid_rows"),
     )
     kept = (
-        keep_first(flagged.where("_valid").select("row_id", "source_file", *DEDUP_KEY))
+        keep_first(where_computed(flagged, F.col("_valid")).select("row_id", "source_file", *DEDUP_KEY))
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("clean_rows"))
     )

@@ -20,8 +20,8 @@ from farebox.operators.joins import BROADCAST_MAX_ROWS
 from farebox.sources.files import filesystem
 from farebox.sources.tables import RAW_TRIP_SCHEMA
 
-# Files with more columns than this keep only their first fields.
-MAX_FIELDS = 64
+# Lines are read with as many positional fields as the widest header, plus slack.
+EXTRA_FIELDS = 4
 
 
 def _positional_schema(width: int) -> T.StructType:
@@ -70,17 +70,19 @@ def read_raw_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     source_file is the file's name. Files not ending in .csv are ignored.
     """
+    headers = file_headers(spark, landing_dir).persist()
+    widest = headers.agg(F.max(F.size("_header"))).first()[0] or 0
+    width = max(widest, len(RAW_TRIP_SCHEMA.fields)) + EXTRA_FIELDS
     lines = (
-        spark.read.schema(_positional_schema(MAX_FIELDS))
+        spark.read.schema(_positional_schema(width))
         .option("header", False)
         .option("pathGlobFilter", "*.csv")
         .csv(landing_dir)
     )
     fields = lines.select(
-        F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("_fields"),
+        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_fields"),
         F.col("_metadata.file_name").alias("source_file"),
     )
-    headers = file_headers(spark, landing_dir)
     if len(lines.inputFiles()) <= BROADCAST_MAX_ROWS:
         headers = F.broadcast(headers)
     rows = fields.join(headers, "source_file", "inner").where(
