@@ -65,12 +65,27 @@ def file_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return headers.select("source_file", F.split("header", ",").alias("_header"))
 
 
+def _positions(headers: DataFrame) -> DataFrame:
+    """Per file, the 1-based field position of every known column (0 when the file lacks it)."""
+    return headers.select(
+        "source_file",
+        "_header",
+        *[
+            F.array_position(F.col("_header"), F.lit(f.name)).cast("int").alias(f"_pos_{f.name}")
+            for f in RAW_TRIP_SCHEMA.fields
+            if f.name != "source_file"
+        ],
+    )
+
+
 def read_raw_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every data line of every landed .csv file (case-sensitive suffix) as a typed raw trip row.
 
     source_file is the file's name. Files not ending in .csv are ignored.
+    Column positions are resolved once per file; each row picks its fields by
+    position.
     """
-    headers = file_headers(spark, landing_dir).persist()
+    headers = _positions(file_headers(spark, landing_dir)).persist()
     widest = headers.agg(F.max(F.size("_header"))).first()[0] or 0
     width = max(widest, len(RAW_TRIP_SCHEMA.fields)) + EXTRA_FIELDS
     lines = (
@@ -85,16 +100,17 @@ def read_raw_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
     if len(lines.inputFiles()) <= BROADCAST_MAX_ROWS:
         headers = F.broadcast(headers)
-    rows = fields.join(headers, "source_file", "inner").where(
-        F.slice("_fields", 1, F.size("_header")) != F.col("_header")
-    )
-    schema = {f.name: f.dataType for f in RAW_TRIP_SCHEMA.fields}
+    joined = fields.join(headers, "source_file", "inner")
+    first, second = F.col("_fields")[0], F.col("_fields")[1]
+    maybe_header = first.eqNullSafe(F.col("_header")[0]) & second.eqNullSafe(F.col("_header")[1])
+    is_header = F.when(maybe_header, F.slice("_fields", 1, F.size("_header")) == F.col("_header")).otherwise(F.lit(False))
+    rows = joined.where(~is_header)
     picked = []
-    for name, data_type in schema.items():
-        if name == "source_file":
+    for f in RAW_TRIP_SCHEMA.fields:
+        if f.name == "source_file":
             picked.append(F.col("source_file"))
             continue
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
+        pos = F.col(f"_pos_{f.name}")
         text = F.when(pos > 0, F.element_at(F.col("_fields"), F.greatest(pos, F.lit(1))))
-        picked.append(_typed(text, data_type).alias(name))
+        picked.append(_typed(text, f.dataType).alias(f.name))
     return rows.select(*picked)
