@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import parse_wallclock
-from farebox.operators.joins import broadcast_if_small
+from farebox.operators.joins import BROADCAST_MAX_ROWS
 
 
 def file_freshness(landing_files: DataFrame, raw: DataFrame) -> DataFrame:
@@ -27,8 +27,12 @@ def file_freshness(landing_files: DataFrame, raw: DataFrame) -> DataFrame:
     per_file = files.join(spans, files["file_name"] == spans["source_file"], "left").drop("source_file")
     earlier = Window.orderBy(F.unix_micros("first_landed_at")).rangeBetween(Window.unboundedPreceding, -1)
     marks = per_file.withColumn("_watermark", F.max("max_pickup").over(earlier))
+    watermarks = marks.select(F.col("file_name").alias("source_file"), "_watermark")
+    # One row per landed file: the landing log's row count bounds it without scanning trips.
+    if landing_files.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        watermarks = F.broadcast(watermarks)
     late = (
-        pickups.join(broadcast_if_small(marks.select(F.col("file_name").alias("source_file"), "_watermark")), "source_file")
+        pickups.join(watermarks, "source_file")
         .where(F.col("_pickup") < F.col("_watermark"))
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("late_rows"))

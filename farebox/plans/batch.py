@@ -29,8 +29,10 @@ def run_clean_job(
     """Clean raw trips, write them as Parquet and load the catalog table as a full refresh.
 
     Quality counts are observed while the clean rows are written, with no
-    extra scan, and written beside them. Returns the written clean trips and
-    the counts (raw_rows, original_rows, valid_rows, removed_rows).
+    extra scan, and written beside them. The catalog table is then pointed at
+    the written dataset (batches=1) or loaded from it in batches. Returns the
+    written clean trips and the counts (raw_rows, original_rows, valid_rows,
+    removed_rows).
     """
     read_obs, quality_obs = Observation("raw_lines"), Observation("quality")
     observed_raw = raw.observe(read_obs, F.count(F.lit(1)).alias("raw_rows"))
@@ -41,7 +43,9 @@ def run_clean_job(
         [(counts["original_rows"], counts["valid_rows"], counts["removed_rows"])],
         "original_rows bigint, valid_rows bigint, removed_rows bigint",
     ).write.mode("overwrite").parquet(f"{out_dir}/quality_counts")
-    if table:
+    if table and batches == 1:
+        sinks.publish_table(spark, table, f"{out_dir}/clean_trips")
+    elif table:
         sinks.refresh_table(spark, clean, table, f"{out_dir}/table_{table}", batches)
     return clean, counts
 

@@ -26,3 +26,14 @@ def refresh_table(spark: SparkSession, rows: DataFrame, table: str, location: st
         writer = part.write.option("path", location)
         (writer.mode("overwrite") if b == 0 else writer.mode("append")).saveAsTable(table)
     return spark.read.table(table)
+
+
+def publish_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Point the catalog table at a written Parquet dataset, replacing what it named before.
+
+    The rows are not copied: the table becomes an external table over the
+    dataset, so a full refresh of a large table is a metadata change.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+    return spark.read.table(table)

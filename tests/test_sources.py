@@ -67,3 +67,12 @@ def test_refresh_replaces_and_batches(spark, scratch):
     result = sinks.refresh_table(spark, rows, "refresh_probe", location, batches=4)
     got = sorted(r["row_id"] for r in result.collect())
     assert got == list(range(1000))
+
+
+def test_publish_replaces_table(spark, scratch):
+    first, second = os.path.join(scratch, "run1"), os.path.join(scratch, "run2")
+    spark.range(10).write.parquet(first)
+    spark.range(100, 103).write.parquet(second)
+    assert sinks.publish_table(spark, "publish_probe", first).count() == 10
+    rows = sorted(r[0] for r in sinks.publish_table(spark, "publish_probe", second).collect())
+    assert rows == [100, 101, 102]
