@@ -3,9 +3,10 @@
 A selection keeps a trip when the trip's year is in its year list and its period
 in its period list; a null list means every value, an empty list nothing, and a
 null element matches nothing. Matching is an equi-join: each selection becomes
-(year key, period key) rows, where a null key stands for "every value", and each
-trip, or each row of a small pre-aggregate of trips, is matched once with its
-own values and once with the wildcard. Figures per selection are computed by
+(year key, period key) rows, where a null year key stands for "every year" and
+"every period" lists the four day periods; each trip, or each row of a small
+pre-aggregate of trips, is matched once with its own year and once with the
+year wildcard. Figures per selection are computed by
 pre-aggregating trips per (year, period, dimension) in one pass over the data
 and then combining those small partial results per selection.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from farebox.functions import cell, payment_label, vendor_label
+from farebox.functions import PERIODS, cell, payment_label, vendor_label
 from farebox.functions.labels import WEEKDAY_NAMES
 from farebox.operators.joins import broadcast_if_small
 
@@ -26,9 +27,13 @@ def _present_distinct(values: Column) -> Column:
 
 
 def selection_keys(selections: DataFrame) -> DataFrame:
-    """(selection_id, year_key, period_key) rows; a null key matches every value."""
+    """(selection_id, year_key, period_key) rows; a null year_key matches every year.
+
+    Clean trips only carry the four day periods, so a selection of every period
+    lists those four; years have no fixed domain and keep a null wildcard.
+    """
     year_keys = F.when(F.col("years").isNull(), F.array(F.lit(None).cast("int"))).otherwise(_present_distinct(F.col("years")))
-    period_keys = F.when(F.col("periods").isNull(), F.array(F.lit(None).cast("string"))).otherwise(
+    period_keys = F.when(F.col("periods").isNull(), F.array(*[F.lit(p) for p in PERIODS])).otherwise(
         _present_distinct(F.col("periods"))
     )
     return (
@@ -38,15 +43,15 @@ def selection_keys(selections: DataFrame) -> DataFrame:
 
 
 def _match_selections(rows: DataFrame, selections: DataFrame, year: Column, period: Column) -> DataFrame:
-    """Pair rows with every selection that keeps them, via a broadcast equi-join."""
-    keyed = rows.select(
-        "*",
-        F.explode(F.array(year, F.lit(None).cast("int"))).alias("_year_key"),
-    ).select("*", F.explode(F.array(period, F.lit(None).cast("string"))).alias("_period_key"))
+    """Pair rows with every selection that keeps them, via a broadcast equi-join.
+
+    Each row is probed twice, with its own year and with the year wildcard.
+    """
+    keyed = rows.select("*", F.explode(F.array(year, F.lit(None).cast("int"))).alias("_year_key"), period.alias("_period_key"))
     keys = broadcast_if_small(selection_keys(selections))
     matched = keyed.join(
         keys,
-        keyed["_year_key"].eqNullSafe(keys["year_key"]) & keyed["_period_key"].eqNullSafe(keys["period_key"]),
+        keyed["_year_key"].eqNullSafe(keys["year_key"]) & (keyed["_period_key"] == keys["period_key"]),
         "inner",
     )
     return matched.drop("_year_key", "_period_key", "year_key", "period_key")
