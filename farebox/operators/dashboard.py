@@ -26,6 +26,20 @@ def _present_distinct(values: Column) -> Column:
     return F.array_distinct(F.filter(values, lambda v: v.isNotNull()))
 
 
+def select_trips(clean: DataFrame, years=None, periods=None) -> DataFrame:
+    """Trips of one selection: pickup year in years and period in periods.
+
+    None means every value, an empty list keeps nothing, and a None element
+    matches nothing; matching is exact.
+    """
+    keep = F.lit(True)
+    if years is not None:
+        keep = keep & F.year(PICKUP).isin([y for y in years if y is not None])
+    if periods is not None:
+        keep = keep & F.col("period").isin([p for p in periods if p is not None])
+    return clean.where(keep)
+
+
 def selection_keys(selections: DataFrame) -> DataFrame:
     """(selection_id, year_key, period_key) rows; a null year_key matches every year.
 

@@ -7,6 +7,8 @@ the trips. Each function has a DuckDB statement beside it that states the same
 result over a clean_trips relation; the tests compare the two.
 """
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,15 +56,22 @@ FROM clean_trips
 """
 
 
-def overall_metrics(clean: DataFrame) -> DataFrame:
-    return clean.agg(
+def _metric_columns(clean: DataFrame) -> list:
+    """Overall metric aggregates; the tip share only when the table has a tip column."""
+    metrics = [
         _count().alias("total_trips"),
         F.avg("trip_distance").alias("avg_trip_distance"),
         F.avg("total_amount").alias("avg_fare"),
         F.avg("trip_duration_min").alias("avg_duration"),
         _revenue().alias("total_revenue"),
-        F.avg(_tip_share()).alias("avg_tip_pct"),
-    )
+    ]
+    if "tip_amount" in clean.columns:
+        metrics.append(F.avg(_tip_share()).alias("avg_tip_pct"))
+    return metrics
+
+
+def overall_metrics(clean: DataFrame) -> DataFrame:
+    return clean.agg(*_metric_columns(clean))
 
 
 OVERALL_METRICS_SQL = """
@@ -87,16 +96,13 @@ FROM clean_trips
 
 def trip_summary(clean: DataFrame) -> DataFrame:
     """The overall summary row: metrics and exact duration percentiles, in one aggregation."""
-    return clean.agg(
-        _count().alias("total_trips"),
-        F.avg("trip_distance").alias("avg_trip_distance"),
-        F.avg("total_amount").alias("avg_fare"),
-        F.avg("trip_duration_min").alias("avg_duration"),
-        _revenue().alias("total_revenue"),
-        F.avg(_tip_share()).alias("avg_tip_pct"),
-        F.percentile("trip_duration_min", list(QUANTILES)).alias("_q"),
-    ).select("total_trips", "avg_trip_distance", "avg_fare", "avg_duration", "total_revenue", "avg_tip_pct",
-             *_percentile_columns("_q"))
+    metrics = _metric_columns(clean)
+    names = ["total_trips", "avg_trip_distance", "avg_fare", "avg_duration", "total_revenue"]
+    if "tip_amount" in clean.columns:
+        names.append("avg_tip_pct")
+    return clean.agg(*metrics, F.percentile("trip_duration_min", list(QUANTILES)).alias("_q")).select(
+        *names, *_percentile_columns("_q")
+    )
 
 
 TRIP_SUMMARY_SQL = """
@@ -127,7 +133,10 @@ FROM clean_trips GROUP BY 1
 """
 
 
-def period_payment_summary(clean: DataFrame) -> DataFrame:
+def period_payment_summary(clean: DataFrame) -> DataFrame | None:
+    """Per period and raw payment code; None when the table has no payment column."""
+    if "payment_type" not in clean.columns:
+        return None
     return (
         clean.where(F.col("payment_type").isNotNull())
         .groupBy("period", "payment_type")
@@ -471,6 +480,11 @@ FROM d a LEFT JOIN d b ON b.date = a.date - 364
 """
 
 
+def pickup_points(clean: DataFrame) -> DataFrame:
+    """Pickup coordinates where both are present, one row per trip (repeats stay)."""
+    return clean.select(F.col("pickup_latitude").alias("lat"), F.col("pickup_longitude").alias("lon")).dropna()
+
+
 def pickup_density(clean: DataFrame) -> DataFrame:
     """Clean trips per 0.01-degree pickup cell; a hot cell is pre-aggregated in every task."""
     return (

@@ -66,7 +66,9 @@ def refresh_trip_table(spark: SparkSession, tables_dir: str, batches: int = 4) -
 def summarize(clean: DataFrame, out_dir: str) -> DataFrame:
     """Write the daily and period-by-payment summaries; return the overall summary row."""
     summaries.daily_summary(clean).write.mode("overwrite").parquet(f"{out_dir}/daily_summary")
-    summaries.period_payment_summary(clean).write.mode("overwrite").parquet(f"{out_dir}/period_payment_summary")
+    by_payment = summaries.period_payment_summary(clean)
+    if by_payment is not None:
+        by_payment.write.mode("overwrite").parquet(f"{out_dir}/period_payment_summary")
     return summaries.trip_summary(clean)
 
 

@@ -163,3 +163,18 @@ def test_clean_is_idempotent_on_its_own_output(spark, clean):
     assert sorted(r["row_id"] for r in cleaning.clean_trips(again).collect()) == sorted(
         r["row_id"] for r in clean.collect()
     )
+
+
+def test_optional_columns(clean):
+    bare = clean.drop("tip_amount", "payment_type")
+    assert "avg_tip_pct" not in summaries.overall_metrics(bare).columns
+    assert "avg_tip_pct" not in summaries.trip_summary(bare).columns
+    assert summaries.period_payment_summary(bare) is None
+
+
+def test_single_selection_filter(clean):
+    assert dashboard.select_trips(clean).count() == 10
+    assert dashboard.select_trips(clean, years=[]).count() == 0
+    assert dashboard.select_trips(clean, years=[None, 2016], periods=["madrugada"]).count() == 3
+    assert dashboard.select_trips(clean, periods=["Tarde", " noite"]).count() == 0
+    assert summaries.pickup_points(clean).count() == 9
