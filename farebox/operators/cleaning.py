@@ -21,6 +21,7 @@ from farebox.functions import (
     parse_wallclock,
     rejection_reason,
 )
+from farebox.operators.joins import broadcast_if_small
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 DERIVED_COLUMNS = (
@@ -165,25 +166,48 @@ def rejection_reason_counts(raw: DataFrame) -> DataFrame:
     return rejected_trips(raw).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def duplicate_trips(raw: DataFrame) -> DataFrame:
+# A key with more copies than this is a hot key: its rows are matched through a
+# broadcast of the few such keys and spread over SALT_BUCKETS tasks.
+HOT_KEY_ROWS = 100_000
+SALT_BUCKETS = 64
+
+
+def duplicate_trips(raw: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Valid rows removed as copies, each with the smallest row_id of its copy set.
 
-    The smallest row_id per key comes from a partially pre-aggregated group-by;
-    only keys with copies are joined back, on null-safe key equality.
+    The smallest row_id and the copy count per key come from a partially
+    pre-aggregated group-by, so a hot key costs one row per task there. To join
+    the rows back to their key in one pass, a broadcast left join first tags the
+    rows of hot keys (more than hot_key_rows copies, so at most
+    rows / hot_key_rows such keys) with their kept row_id. The shuffled join to
+    the remaining keys then salts hot rows by row_id, so no task receives all
+    copies of one key.
     """
     rows = valid(parse_times(raw)).select("row_id", *DEDUP_KEY)
     copied = (
         rows.groupBy(*DEDUP_KEY)
         .agg(F.min("row_id").alias("kept_row_id"), F.count(F.lit(1)).alias("_copies"))
         .where("_copies > 1")
-        .drop("_copies")
+        .persist()
     )
-    same_key = [rows[c].eqNullSafe(copied[c]) for c in DEDUP_KEY]
-    return (
-        rows.join(copied, same_key, "inner")
-        .where(rows["row_id"] != copied["kept_row_id"])
-        .select(rows["row_id"], copied["kept_row_id"])
+    hot = copied.where(F.col("_copies") > hot_key_rows).select(
+        *[F.col(c).alias(f"_hot_{c}") for c in DEDUP_KEY], F.col("kept_row_id").alias("_hot_kept")
+    )
+    cold = copied.where(F.col("_copies") <= hot_key_rows).select(
+        *[F.col(c).alias(f"_cold_{c}") for c in DEDUP_KEY], F.col("kept_row_id").alias("_cold_kept"), F.lit(0).alias("_cold_salt")
+    )
+    tagged = rows.join(
+        broadcast_if_small(hot), [F.col(c).eqNullSafe(F.col(f"_hot_{c}")) for c in DEDUP_KEY], "left"
+    ).withColumn(
+        "_salt", F.when(F.col("_hot_kept").isNotNull(), F.pmod(F.col("row_id"), F.lit(SALT_BUCKETS))).otherwise(F.lit(0))
+    )
+    joined = tagged.join(
+        cold,
+        [F.col(c).eqNullSafe(F.col(f"_cold_{c}")) for c in DEDUP_KEY] + [F.col("_salt") == F.col("_cold_salt")],
+        "left",
     )
+    kept = F.coalesce(F.col("_hot_kept"), F.col("_cold_kept"))
+    return joined.where(kept.isNotNull() & (F.col("row_id") != kept)).select("row_id", kept.alias("kept_row_id"))
 
 
 def quality_counts(raw: DataFrame) -> DataFrame:

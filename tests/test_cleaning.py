@@ -178,3 +178,21 @@ def test_single_selection_filter(clean):
     assert dashboard.select_trips(clean, years=[None, 2016], periods=["madrugada"]).count() == 3
     assert dashboard.select_trips(clean, periods=["Tarde", " noite"]).count() == 0
     assert summaries.pickup_points(clean).count() == 9
+
+
+def test_hot_key_copies_join_through_broadcast(spark):
+    rows = [
+        {"row_id": i, "tpep_pickup_datetime": "2016-01-04 05:00:00", "tpep_dropoff_datetime": "2016-01-04 05:10:00",
+         "trip_distance": 1.0, "total_amount": 9.0, "source_file": "hot.csv"}
+        for i in range(50, 0, -1)
+    ] + [
+        {"row_id": 100 + i, "tpep_pickup_datetime": "2016-01-05 05:00:00", "tpep_dropoff_datetime": "2016-01-05 05:10:00",
+         "trip_distance": 2.0, "total_amount": 9.0, "source_file": "cold.csv"}
+        for i in range(3)
+    ]
+    from farebox.sources.tables import RAW_TRIP_SCHEMA
+
+    full = [{**{f.name: None for f in RAW_TRIP_SCHEMA.fields}, **r} for r in rows]
+    raw = spark.createDataFrame(full, RAW_TRIP_SCHEMA)
+    got = {r["row_id"]: r["kept_row_id"] for r in cleaning.duplicate_trips(raw, hot_key_rows=10).collect()}
+    assert got == {**{i: 1 for i in range(2, 51)}, 101: 100, 102: 100}
