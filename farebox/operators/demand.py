@@ -220,7 +220,7 @@ def evaluate_demand_model(scored: DataFrame) -> DataFrame:
     return sums.select(
         "test_rows",
         F.sqrt("_mse").alias("rmse"),
-        F.sqrt(F.greatest(baseline_mse, F.lit(0.0))).alias("baseline_rmse"),
+        F.when(baseline_mse.isNotNull(), F.sqrt(F.greatest(baseline_mse, F.lit(0.0)))).alias("baseline_rmse"),
     )
 
 

@@ -112,3 +112,12 @@ def test_predict_requests(spark, sf001, trained):
     for bad in (3, 4, 5, 6):
         assert not got[bad]["is_valid"]
         assert got[bad]["prediction"] is None and got[bad]["estimated_trips"] is None and got[bad]["is_high_demand"] is None
+
+
+def test_evaluation_without_test_rows(spark):
+    scored = spark.createDataFrame(
+        [(10, 2, -69905, 8, False, 7.5), (11, 2, -69905, 9, False, 9.5)],
+        "hora int, dia_semana int, zona bigint, demanda bigint, is_test boolean, prediction double",
+    )
+    r = demand.evaluate_demand_model(scored).first()
+    assert (r["test_rows"], r["rmse"], r["baseline_rmse"]) == (0, None, None)
