@@ -281,3 +281,11 @@ SELECT selection_id, {_VENDOR_LABEL_SQL} AS empresa_tech, coalesce(sum(total_amo
        avg(tip_amount) AS gorjeta_media
 FROM kept_trips GROUP BY 1, 2
 """
+
+ANOMALY_REPORT_SQL = f"""
+SELECT row_id, tpep_pickup_datetime AS "Data/Hora", {_VENDOR_LABEL_SQL} AS "Empresa",
+       trip_distance AS "Distância (mi)", trip_duration_min AS "Duração (min)", total_amount AS "Valor ($)",
+       {_PAYMENT_LABEL_SQL} AS "Pagamento"
+FROM clean_trips WHERE is_anomaly
+ORDER BY total_amount DESC NULLS LAST, row_id
+"""

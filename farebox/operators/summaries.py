@@ -211,6 +211,19 @@ FROM clean_trips GROUP BY 1
 """
 
 
+def revenue_by_rate_code(clean: DataFrame) -> DataFrame:
+    """Trips, revenue and mean fare per raw RatecodeID; unknown codes and null are rows of their own."""
+    return clean.groupBy("RatecodeID").agg(
+        _count().alias("trips"), _revenue().alias("revenue"), F.avg("total_amount").alias("avg_fare")
+    )
+
+
+REVENUE_BY_RATE_CODE_SQL = """
+SELECT RatecodeID, count(*) AS trips, coalesce(sum(total_amount), 0) AS revenue, avg(total_amount) AS avg_fare
+FROM clean_trips GROUP BY 1
+"""
+
+
 def distance_duration_matrix(clean: DataFrame) -> DataFrame:
     return clean.groupBy("distance_category", "duration_category").agg(_count().alias("trips"))
 

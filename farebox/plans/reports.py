@@ -93,6 +93,10 @@ def period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.period_summary(clean(spark, tables_dir))
 
 
+def revenue_by_rate_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.revenue_by_rate_code(clean(spark, tables_dir))
+
+
 def distance_duration_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.distance_duration_matrix(clean(spark, tables_dir))
 

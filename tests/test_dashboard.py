@@ -124,3 +124,9 @@ def test_selection_broadcast_is_checked(inputs):
     clean, selections, _, _ = inputs
     plan = dashboard.selected_trips(clean, selections)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_anomaly_report_is_sorted(spark, sf001):
+    rows = reports.anomaly_report(spark, sf001).collect()
+    keys = [(-(r["Valor ($)"] if r["Valor ($)"] is not None else float("-inf")), r["row_id"]) for r in rows]
+    assert keys == sorted(keys)
