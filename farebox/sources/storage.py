@@ -13,11 +13,14 @@ def shared_dir(spark: SparkSession) -> str:
     local-mode session without that setting gets a fresh local folder, which is
     then registered as its checkpoint folder.
     """
-    sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    configured = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
     local = tempfile.mkdtemp(prefix="farebox-")
     sc.setCheckpointDir(local)

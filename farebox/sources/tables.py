@@ -57,8 +57,13 @@ def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
     and are left as they are. Hashing on a key keeps a retried task's output
     identical.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as planned.
+        return df
+    if splits < cores:
         return df.repartition(cores, key)
     return df
 
