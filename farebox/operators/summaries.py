@@ -514,6 +514,49 @@ FROM clean_trips WHERE pickup_latitude IS NOT NULL AND pickup_longitude IS NOT N
 """
 
 
+def hot_cell_share_by_hour(clean: DataFrame) -> DataFrame:
+    """Per pickup hour: clean trips, trips from the busiest pickup cell overall, and their share.
+
+    The busiest cell has the most clean trips over all history (ties go to the
+    smallest lat_cell, then lon_cell). One aggregation per (hour, cell) feeds
+    both the hour totals and the cell ranking; the chosen cell is a one-row
+    table, so joining it is a broadcast of one row.
+    """
+    per = clean.groupBy(
+        "hour", cell(F.col("pickup_latitude")).alias("lat_cell"), cell(F.col("pickup_longitude")).alias("lon_cell")
+    ).agg(_count().alias("trips"))
+    cells = (
+        per.where(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull())
+        .groupBy("lat_cell", "lon_cell")
+        .agg(F.sum("trips").alias("cell_trips"))
+    )
+    rank = F.row_number().over(Window.orderBy(F.desc("cell_trips"), "lat_cell", "lon_cell"))
+    top = cells.withColumn("_rank", rank).where("_rank = 1").select("lat_cell", "lon_cell")
+    hot = per.join(F.broadcast(top), ["lat_cell", "lon_cell"]).select("hour", F.col("trips").alias("hot_trips"))
+    hours = per.groupBy("hour").agg(F.sum("trips").alias("trips"))
+    return hours.join(hot, "hour", "left").select(
+        "hour",
+        "trips",
+        F.coalesce(F.col("hot_trips"), F.lit(0)).cast("bigint").alias("hot_trips"),
+        (F.coalesce(F.col("hot_trips"), F.lit(0)) / F.col("trips")).alias("share"),
+    )
+
+
+HOT_CELL_SHARE_BY_HOUR_SQL = """
+WITH per AS (
+  SELECT hour, CAST(round(pickup_latitude * 100.0::DOUBLE) AS BIGINT) AS lat_cell,
+         CAST(round(pickup_longitude * 100.0::DOUBLE) AS BIGINT) AS lon_cell, count(*) AS trips
+  FROM clean_trips GROUP BY 1, 2, 3),
+top AS (
+  SELECT lat_cell, lon_cell FROM per WHERE lat_cell IS NOT NULL AND lon_cell IS NOT NULL
+  GROUP BY 1, 2 ORDER BY sum(trips) DESC, lat_cell, lon_cell LIMIT 1),
+hot AS (SELECT per.hour, per.trips FROM per JOIN top USING (lat_cell, lon_cell)),
+hours AS (SELECT hour, CAST(sum(trips) AS BIGINT) AS trips FROM per GROUP BY 1)
+SELECT h.hour, h.trips, coalesce(hot.trips, 0) AS hot_trips, coalesce(hot.trips, 0) / h.trips AS share
+FROM hours h LEFT JOIN hot ON hot.hour = h.hour
+"""
+
+
 def pickup_dropoff_flows(clean: DataFrame) -> DataFrame:
     coords = ["pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"]
     present = F.lit(True)

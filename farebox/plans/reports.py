@@ -169,6 +169,10 @@ def pickup_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.pickup_density(clean(spark, tables_dir))
 
 
+def hot_cell_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.hot_cell_share_by_hour(clean(spark, tables_dir))
+
+
 def pickup_dropoff_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.pickup_dropoff_flows(clean(spark, tables_dir))
 
