@@ -22,6 +22,7 @@ from farebox.functions import (
     rejection_reason,
 )
 from farebox.operators.joins import broadcast_if_small
+from farebox.sources.storage import shared_dir
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 DERIVED_COLUMNS = (
@@ -184,11 +185,13 @@ def duplicate_trips(raw: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFra
     copies of one key.
     """
     rows = valid(parse_times(raw)).select("row_id", *DEDUP_KEY)
+    shared_dir(raw.sparkSession)
+    # Written once to the shared checkpoint folder: the size check and both joins read it back.
     copied = (
         rows.groupBy(*DEDUP_KEY)
         .agg(F.min("row_id").alias("kept_row_id"), F.count(F.lit(1)).alias("_copies"))
         .where("_copies > 1")
-        .persist()
+        .checkpoint(eager=True)
     )
     hot = copied.where(F.col("_copies") > hot_key_rows).select(
         *[F.col(c).alias(f"_hot_{c}") for c in DEDUP_KEY], F.col("kept_row_id").alias("_hot_kept")
