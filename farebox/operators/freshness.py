@@ -7,13 +7,35 @@ from farebox.functions import parse_wallclock
 from farebox.operators.joins import BROADCAST_MAX_ROWS
 
 
+def _earlier_max(per_file: DataFrame) -> DataFrame:
+    """Add _watermark: the greatest max_pickup of files that first landed strictly earlier.
+
+    A distributed prefix maximum: a running maximum within each landing month,
+    partitioned by month, combined with the maximum over all earlier months,
+    which runs over one row per month.
+    """
+    micros = F.unix_micros("first_landed_at")
+    with_month = per_file.withColumn("_month", F.date_trunc("month", "first_landed_at"))
+    within = Window.partitionBy("_month").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
+    months = with_month.groupBy("_month").agg(F.max("max_pickup").alias("_month_max"))
+    before = Window.orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    prior_months = months.select("_month", F.max("_month_max").over(before).alias("_prior_max"))
+    return (
+        with_month.withColumn("_within_max", F.max("max_pickup").over(within))
+        .join(prior_months, "_month", "left")
+        .withColumn("_watermark", F.greatest("_within_max", "_prior_max"))
+        .drop("_month", "_within_max", "_prior_max")
+    )
+
+
 def file_freshness(landing_files: DataFrame, raw: DataFrame) -> DataFrame:
     """Per landed .csv file: first arrival, arrivals, rows, pickup span and rows that arrived late.
 
     A row is late when its pickup precedes the greatest pickup of any file that
     first arrived strictly earlier. Trips are scanned twice: once for the
     per-file pickup span, once to count late rows against the per-file
-    watermark. The running maximum runs over one row per file.
+    watermark. The running maximum runs over one row per file, in two levels
+    (see _earlier_max), so no task holds every file.
     """
     files = (
         landing_files.where(F.col("file_name").endswith(".csv"))
@@ -25,8 +47,7 @@ def file_freshness(landing_files: DataFrame, raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("raw_rows"), F.min("_pickup").alias("min_pickup"), F.max("_pickup").alias("max_pickup")
     )
     per_file = files.join(spans, files["file_name"] == spans["source_file"], "left").drop("source_file")
-    earlier = Window.orderBy(F.unix_micros("first_landed_at")).rangeBetween(Window.unboundedPreceding, -1)
-    marks = per_file.withColumn("_watermark", F.max("max_pickup").over(earlier))
+    marks = _earlier_max(per_file)
     watermarks = marks.select(F.col("file_name").alias("source_file"), "_watermark")
     # One row per landed file: the landing log's row count bounds it without scanning trips.
     if landing_files.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
