@@ -11,7 +11,9 @@ batch is replayed, and the earlier-batch keys exclude batch N and later, so a
 replay after a stop writes exactly what the first attempt would have: together
 with the checkpointed source offsets, no row is lost or written twice.
 Running counts are kept as per-batch deltas and summed when read, so late
-rows update their own hour or date however late they arrive.
+rows update their own hour or date however late they arrive. A batch's deltas
+are bounded by the calendar (hour slots and dates it touches) and are written as
+one file each.
 """
 
 from __future__ import annotations
@@ -94,6 +96,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     (
         written.groupBy(F.date_trunc("hour", PICKUP).cast("timestamp_ntz").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("trips"))
+        .coalesce(1)
         .write.mode("overwrite")
         .parquet(f"{out_dir}/hourly_deltas/{part}")
     )
@@ -106,6 +109,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
             F.sum("trip_duration_min").alias("minutes"),
             F.count("trip_duration_min").alias("timed"),
         )
+        .coalesce(1)
         .write.mode("overwrite")
         .parquet(f"{out_dir}/daily_deltas/{part}")
     )
