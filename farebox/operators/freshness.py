@@ -69,6 +69,16 @@ def file_freshness(landing_files: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def late_rows_by_day(freshness: DataFrame) -> DataFrame:
+    """Per UTC day of first arrival: landed trip files, their rows and their late rows (from file_freshness)."""
+    landing_day = F.date_from_unix_date(F.floor(F.unix_seconds("first_landed_at") / F.lit(86400)).cast("int"))
+    return freshness.groupBy(landing_day.alias("landing_date")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("raw_rows").cast("bigint").alias("raw_rows"),
+        F.sum("late_rows").cast("bigint").alias("late_rows"),
+    )
+
+
 FILE_FRESHNESS_SQL = """
 WITH files AS (
   SELECT file_name, min(landed_at) AS first_landed_at, count(*) AS landings
@@ -85,3 +95,9 @@ SELECT m.file_name, m.first_landed_at, m.landings, coalesce(m.raw_rows, 0) AS ra
        (SELECT count(*) FROM pickups p WHERE p.source_file = m.file_name AND p.pickup < m.watermark) AS late_rows
 FROM marks m
 """
+
+LATE_ROWS_BY_DAY_SQL = f"""
+SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch(first_landed_at) / 86400) AS INTEGER) AS DATE) AS landing_date,
+       count(*) AS files, CAST(sum(raw_rows) AS BIGINT) AS raw_rows, CAST(sum(late_rows) AS BIGINT) AS late_rows
+FROM ({FILE_FRESHNESS_SQL}) GROUP BY 1
+"""

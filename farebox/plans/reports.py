@@ -264,3 +264,7 @@ def top_zones_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return freshness.file_freshness(read_table(spark, tables_dir, "landing_files"), read_trip_records(spark, tables_dir))
+
+
+def late_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return freshness.late_rows_by_day(file_freshness(spark, tables_dir))
