@@ -7,7 +7,7 @@ similarity. Candidates whose estimate, corrected for chance collisions, could
 reach the threshold are compared on their full sets.
 
 Texts with equal sets are compared once. Within a band, documents are first
-compared with one centre only. Then those still in different components are
+compared with two centres only. Then those still in different components are
 compared with each other, so no link between components is lost and a large
 group of copies never expands into all its pairs.
 """
@@ -34,8 +34,8 @@ HASHES = BANDS * ROWS
 KEPT_BITS = 4
 PACKED = HASHES * KEPT_BITS // 64
 
-#: Estimates deviate by 0.038 at the threshold; a pair this far below it is five deviations away.
-LEAST_ESTIMATE = 0.55
+#: Estimates deviate by 0.04 at the threshold; a pair this far below it is four deviations away.
+LEAST_ESTIMATE = 0.59
 
 
 def _arrays(values: np.ndarray) -> pa.Array:
@@ -103,18 +103,53 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).slice(first, rows).filter(pa.array(linked))
 
 
-def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Keep the pairs (a, b) of documents whose full shingle sets reach the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near_texts")
-    left, right = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    left, right = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")).hint("merge") for x in "ab")
     return stored(pairs.join(left, "a").join(right, "b").mapInArrow(_linked, "a long, b long"), "near_links")
 
 
+def _pairs(left: Column | str, right: Column | str) -> list[Column]:
+    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
+
+
+def _star_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pair each document with two centres of every band it shares.
+
+    The first centre is any member. The second is the one most like the first
+    centres it was compared with: among copies of one original, the original.
+    """
+    packed = texts.select("doc_id", "packed")
+    any_one = members.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("centre"))
+    shared = members.join(any_one.where("n > 1"), "band")
+    compared = shared.where("doc_id != centre").select("doc_id", "centre").distinct()
+    compared = compared.join(packed, "doc_id").join(packed.toDF("centre", "packed_centre"), "centre")
+    compared = stored(compared.select("doc_id", "centre", estimated_similarity(F.col("packed"), F.col("packed_centre")).alias("estimate")), "near_estimates")
+    both = compared.union(compared.select("centre", "doc_id", "estimate"))
+    likeness = both.groupBy("doc_id").agg(F.avg("estimate").alias("likeness"))
+    ranked = shared.select("band", "doc_id").join(likeness, "doc_id")
+    best = ranked.groupBy("band").agg(F.max(F.struct("likeness", "doc_id"))["doc_id"].alias("centre"))
+    again = shared.select("band", "doc_id").join(best, "band").where("doc_id != centre").select(*_pairs("doc_id", "centre"))
+    first = compared.where(F.col("estimate") >= LEAST_ESTIMATE).select(*_pairs("doc_id", "centre"))
+    return stored(first.union(_estimated(again.distinct(), texts)).distinct(), "near_candidates")
+
+
 def _estimated(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     left, right = (texts.select(F.col("doc_id").alias(x), F.col("packed").alias(f"packed_{x}")) for x in "ab")
     close = estimated_similarity(F.col("packed_a"), F.col("packed_b")) >= LEAST_ESTIMATE
-    return stored(pairs.join(left, "a").join(right, "b").where(close).select("a", "b"), "near_candidates")
+    return pairs.join(left, "a").join(right, "b").where(close).select("a", "b")
+
+
+def _pairs_apart(members: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
+    """Pair documents of one band that are still in different components and could be similar."""
+    apart = members.join(components, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mixed = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = stored(apart.join(mixed.select("band"), "band").join(texts.select("doc_id", "n_shingles", "packed"), "doc_id"), "near_apart")
+    left, right = (apart.select("band", *(F.col(c).alias(f"{c}_{x}") for c in apart.columns if c != "band")) for x in "ab")
+    close = estimated_similarity(F.col("packed_a"), F.col("packed_b")) >= LEAST_ESTIMATE
+    sizes = 100 * F.least("n_shingles_a", "n_shingles_b") >= THRESHOLD * F.greatest("n_shingles_a", "n_shingles_b")
+    joined = left.join(right, (left["band"] == right["band"]) & (F.col("component_a") < F.col("component_b")) & sizes & close)
+    return joined.select(*_pairs("doc_id_a", "doc_id_b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -127,23 +162,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     sketches = stored(sketch_texts(docs), "near_sketches")
     sets = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("content")
-    texts = stored(sets.agg(F.min(F.struct("doc_id", "bands", "packed")).alias("first")).select("content", "first.*"), "near_sets")
+    first = F.min(F.struct("doc_id", "n_shingles", "bands", "packed")).alias("first")
+    texts = stored(sets.agg(first).select("content", "first.*"), "near_sets")
     members = texts.select("doc_id", F.explode("bands").alias("band"))
 
-    centres = members.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("centre"))
-    to_centre = members.join(centres.where("n > 1"), "band").where("doc_id != centre")
-    pairs = _estimated(to_centre.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct(), texts)
-    links = confirm(pairs, docs)
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    wanted = members.join(shared, "band").select("doc_id").distinct().hint("merge")
+    whole = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    whole = stored(whole, "near_texts")
+    pairs = _star_pairs(members, texts)
+    links = confirm(pairs, whole)
     components = smallest_reachable(links)
-
-    apart = members.join(components, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = stored(apart.join(mixed.select("band"), "band").join(texts.select("doc_id", "packed"), "doc_id"), "near_apart")
-    left, right = (apart.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "component", "packed"))) for x in "ab")
-    close = estimated_similarity(F.col("packed_a"), F.col("packed_b")) >= LEAST_ESTIMATE
-    rest = left.join(right, (left["band"] == right["band"]) & (F.col("component_a") < F.col("component_b")) & close)
-    rest = rest.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
-    more = confirm(stored(rest.join(pairs, ["a", "b"], "left_anti"), "near_candidates"), docs)
+    rest = stored(_pairs_apart(members, texts, components).join(pairs, ["a", "b"], "left_anti"), "near_candidates")
+    more = confirm(rest, whole)
     if not more.isEmpty():
         components = smallest_reachable(links.union(more))
 
