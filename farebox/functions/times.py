@@ -22,6 +22,8 @@ def parse_wallclock(text: Column) -> Column:
     def at(pos: int) -> Column:
         return F.substring(t, pos, 1)
 
+    # the cast alone would accept a zone after the seconds
+    seconds = F.translate(F.substr(t, F.lit(18)), "0123456789", "")
     shaped = (
         ((n == 19) | ((n >= 21) & (at(20) == ".")))
         & (at(5) == "-")
@@ -29,6 +31,7 @@ def parse_wallclock(text: Column) -> Column:
         & at(11).isin(" ", "T")
         & (at(14) == ":")
         & (at(17) == ":")
+        & seconds.isin("", ".")
     )
     return F.when(shaped, t).try_cast("timestamp_ntz")
 

@@ -21,8 +21,6 @@ from farebox.functions import (
     parse_wallclock,
     rejection_reason,
 )
-from farebox.operators.joins import broadcast_if_small
-from farebox.sources.storage import shared_dir
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 DERIVED_COLUMNS = (
@@ -121,10 +119,8 @@ def clean_trips(raw: DataFrame, observation=None) -> DataFrame:
     """Raw trips (NaN already null) to clean, enriched trips.
 
     The parse, the duration and the validity flag are computed once per row in
-    one projection. Invalid rows get a null pickup in the de-duplication key, so
-    they never share a key with a valid row, and they are dropped after the
-    keep-first step; a filter below the projection would repeat the parse for
-    every rule that reads a time. An optional Observation collects the quality
+    one projection, and invalid rows are dropped above it, before the keep-first
+    step shuffles the rest. An optional Observation collects the quality
     counts (rows with both times, rows also valid) during whatever action runs
     the plan, without a second scan.
     """
@@ -135,21 +131,14 @@ def clean_trips(raw: DataFrame, observation=None) -> DataFrame:
             F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull() & is_valid(F.col("trip_duration_min")),
             F.lit(False),
         ),
-    ).withColumn("_key_pickup", F.when(F.col("_valid"), F.col(PICKUP)))
+    )
     if observation is not None:
         flagged = flagged.observe(
             observation,
             F.count_if(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull()).alias("original_rows"),
             F.count_if("_valid").alias("valid_rows"),
         )
-    key = ("_key_pickup",) + tuple(c for c in DEDUP_KEY if c != PICKUP)
-    w = Window.partitionBy(*key).orderBy(F.col("row_id").asc())
-    kept = (
-        flagged.withColumn("_copy_rank", F.row_number().over(w))
-        .where(F.col("_valid") & (F.col("_copy_rank") == 1))
-        .drop("_copy_rank", "_valid", "_key_pickup")
-    )
-    return enrich(kept)
+    return enrich(keep_first(where_computed(flagged, F.col("_valid")).drop("_valid")))
 
 
 def rejected_trips(raw: DataFrame) -> DataFrame:
@@ -167,50 +156,18 @@ def rejection_reason_counts(raw: DataFrame) -> DataFrame:
     return rejected_trips(raw).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# A key with more copies than this is a hot key: its rows are matched through a
-# broadcast of the few such keys and spread over SALT_BUCKETS tasks.
-HOT_KEY_ROWS = 100_000
-SALT_BUCKETS = 64
-
-
-def duplicate_trips(raw: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def duplicate_trips(raw: DataFrame) -> DataFrame:
     """Valid rows removed as copies, each with the smallest row_id of its copy set.
 
-    The smallest row_id and the copy count per key come from a partially
-    pre-aggregated group-by, so a hot key costs one row per task there. To join
-    the rows back to their key in one pass, a broadcast left join first tags the
-    rows of hot keys (more than hot_key_rows copies, so at most
-    rows / hot_key_rows such keys) with their kept row_id. The shuffled join to
-    the remaining keys then salts hot rows by row_id, so no task receives all
-    copies of one key.
+    The smallest row_id per key comes from a partially pre-aggregated group-by.
+    The rows then join their key once; adaptive execution splits the partition of
+    a key with very many copies.
     """
     rows = valid(parse_times(raw)).select("row_id", *DEDUP_KEY)
-    shared_dir(raw.sparkSession)
-    # Written once to the shared checkpoint folder: the size check and both joins read it back.
-    copied = (
-        rows.groupBy(*DEDUP_KEY)
-        .agg(F.min("row_id").alias("kept_row_id"), F.count(F.lit(1)).alias("_copies"))
-        .where("_copies > 1")
-        .checkpoint(eager=True)
-    )
-    hot = copied.where(F.col("_copies") > hot_key_rows).select(
-        *[F.col(c).alias(f"_hot_{c}") for c in DEDUP_KEY], F.col("kept_row_id").alias("_hot_kept")
-    )
-    cold = copied.where(F.col("_copies") <= hot_key_rows).select(
-        *[F.col(c).alias(f"_cold_{c}") for c in DEDUP_KEY], F.col("kept_row_id").alias("_cold_kept"), F.lit(0).alias("_cold_salt")
-    )
-    tagged = rows.join(
-        broadcast_if_small(hot), [F.col(c).eqNullSafe(F.col(f"_hot_{c}")) for c in DEDUP_KEY], "left"
-    ).withColumn(
-        "_salt", F.when(F.col("_hot_kept").isNotNull(), F.pmod(F.col("row_id"), F.lit(SALT_BUCKETS))).otherwise(F.lit(0))
-    )
-    joined = tagged.join(
-        cold,
-        [F.col(c).eqNullSafe(F.col(f"_cold_{c}")) for c in DEDUP_KEY] + [F.col("_salt") == F.col("_cold_salt")],
-        "left",
-    )
-    kept = F.coalesce(F.col("_hot_kept"), F.col("_cold_kept"))
-    return joined.where(kept.isNotNull() & (F.col("row_id") != kept)).select("row_id", kept.alias("kept_row_id"))
+    first = rows.groupBy(*DEDUP_KEY).agg(F.min("row_id").alias("kept_row_id"), F.count(F.lit(1)).alias("_copies"))
+    first = first.where("_copies > 1").select("kept_row_id", *[F.col(c).alias(f"_first_{c}") for c in DEDUP_KEY])
+    same = [F.col(c).eqNullSafe(F.col(f"_first_{c}")) for c in DEDUP_KEY]
+    return rows.join(first, same).where("row_id != kept_row_id").select("row_id", "kept_row_id")
 
 
 def quality_counts(raw: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import Window
 
 from farebox.functions import PERIODS, cell, payment_label, vendor_label
 from farebox.functions.labels import WEEKDAY_NAMES
-from farebox.operators.joins import broadcast_if_small
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -57,12 +56,12 @@ def selection_keys(selections: DataFrame) -> DataFrame:
 
 
 def _match_selections(rows: DataFrame, selections: DataFrame, year: Column, period: Column) -> DataFrame:
-    """Pair rows with every selection that keeps them, via a broadcast equi-join.
+    """Pair rows with every selection that keeps them, via an equi-join.
 
     Each row is probed twice, with its own year and with the year wildcard.
     """
     keyed = rows.select("*", F.explode(F.array(year, F.lit(None).cast("int"))).alias("_year_key"), period.alias("_period_key"))
-    keys = broadcast_if_small(selection_keys(selections))
+    keys = selection_keys(selections)
     matched = keyed.join(
         keys,
         keyed["_year_key"].eqNullSafe(keys["year_key"]) & (keyed["_period_key"] == keys["period_key"]),
@@ -139,7 +138,7 @@ def weekday_demand(clean: DataFrame, selections: DataFrame) -> DataFrame:
     ).select("selection_id", (F.col("_pos") + 1).alias("day_order"), "weekday_pt")
     return days.join(counts, ["selection_id", "day_order"], "left").select(
         "selection_id", "day_order", "weekday_pt", F.col("qtd").cast("bigint").alias("qtd")
-    )
+    ).orderBy("selection_id", "day_order")
 
 
 def payment_share(clean: DataFrame, selections: DataFrame) -> DataFrame:
@@ -214,7 +213,7 @@ def selection_anomaly_report(clean: DataFrame, selections: DataFrame) -> DataFra
         F.col("_year"),
         F.col("_period"),
     )
-    return kept.select(
+    return kept.orderBy("selection_id", F.desc_nulls_last("total_amount"), "row_id").select(
         "selection_id",
         "row_id",
         F.col(PICKUP).alias(ANOMALY_REPORT_COLUMNS[PICKUP]),

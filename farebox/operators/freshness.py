@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import parse_wallclock
-from farebox.operators.joins import BROADCAST_MAX_ROWS
 
 
 def _earlier_max(per_file: DataFrame) -> DataFrame:
@@ -49,9 +48,6 @@ def file_freshness(landing_files: DataFrame, raw: DataFrame) -> DataFrame:
     per_file = files.join(spans, files["file_name"] == spans["source_file"], "left").drop("source_file")
     marks = _earlier_max(per_file)
     watermarks = marks.select(F.col("file_name").alias("source_file"), "_watermark")
-    # One row per landed file: the landing log's row count bounds it without scanning trips.
-    if landing_files.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
-        watermarks = F.broadcast(watermarks)
     late = (
         pickups.join(watermarks, "source_file")
         .where(F.col("_pickup") < F.col("_watermark"))

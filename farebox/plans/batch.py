@@ -117,12 +117,15 @@ def split_demand_groups(spark: SparkSession, clean: DataFrame, out_dir: str) ->
 def demand_model(spark: SparkSession, split: DataFrame, model_root: str) -> tuple[PipelineModel, str]:
     """The model for these demand groups: loaded if one was saved for the same rows, else fitted and saved.
 
-    The model folder is named by a content hash of the groups, so a model is
-    fitted once per distinct training table and reused by scoring jobs.
+    The model folder is named by a content hash of the groups and the model's
+    settings, so a model is fitted once for both and reused by scoring jobs.
     """
-    path = f"{model_root.rstrip('/')}/{_fingerprint(split)}"
-    if not _exists(f"{path}/metadata"):
+    settings = hashlib.sha1(repr(sorted(demand.GBT_PARAMS.items())).encode()).hexdigest()[:8]
+    path = f"{model_root.rstrip('/')}/{_fingerprint(split)}-{settings}"
+    complete = f"{path}-complete"  # written last, so a half-saved model is fitted again
+    if not _exists(complete):
         demand.fit_demand_model(split).write().overwrite().save(path)
+        spark.range(1).write.mode("overwrite").parquet(complete)
     return PipelineModel.load(path), path
 
 

@@ -3,9 +3,9 @@
 The listing runs on the driver (metadata only); the bytes are copied by Spark
 tasks, one file per task at most, through pyarrow's file systems, so local,
 HDFS and object-store paths all work. Files are first copied into a hidden
-staging folder inside the target and moved into place only after every copy
-has succeeded, so a failed run leaves the target without data files and a
-rerun lands everything again.
+staging folder inside the target, which is renamed once every copy has
+succeeded. Only then are they moved into place. A run that stops earlier leaves
+no data files, and one that stops during the moves is completed by the next.
 """
 
 import uuid
@@ -39,6 +39,19 @@ def _copy_partition(batches):
         yield pd.DataFrame({"name": pdf["name"], "bytes": copied})
 
 
+def _finish_moves(filesystem, target: str) -> int:
+    """Move the files of completely copied staging folders into place, and count them."""
+    if filesystem.get_file_info(target).type == pafs.FileType.NotFound:
+        return 0
+    moved = 0
+    for folder in filesystem.get_file_info(pafs.FileSelector(target, recursive=False)):
+        if folder.type == pafs.FileType.Directory and folder.base_name.startswith(".ready-"):
+            for entry in _data_files(filesystem, folder.path):
+                filesystem.move(entry.path, f"{target.rstrip('/')}/{entry.base_name}")
+                moved += 1
+    return moved
+
+
 def land_raw_files(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Copy every source file into target_dir unless it already holds a data file.
 
@@ -46,9 +59,9 @@ def land_raw_files(spark: SparkSession, source_dir: str, target_dir: str) -> Dat
     copied, true exactly when this run wrote files.
     """
     target_fs, target = _fs(target_dir)
-    if _data_files(target_fs, target):
-        count = len(_data_files(target_fs, target))
-        return spark.createDataFrame([(count, False)], "file_count bigint, copied boolean")
+    finished = _finish_moves(target_fs, target)
+    if present := _data_files(target_fs, target):
+        return spark.createDataFrame([(len(present), finished > 0)], "file_count bigint, copied boolean")
     source_fs, source = _fs(source_dir)
     names = sorted(e.base_name for e in _data_files(source_fs, source))
     staging = f"{target_dir.rstrip('/')}/.landing-{uuid.uuid4().hex}"
@@ -62,8 +75,9 @@ def land_raw_files(spark: SparkSession, source_dir: str, target_dir: str) -> Dat
     done = copied.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     if done != len(names):
         raise RuntimeError(f"copied {done} of {len(names)} files into {target_dir}")
-    for n in names:
-        target_fs.move(f"{staging_path}/{n}", f"{target.rstrip('/')}/{n}")
-    target_fs.delete_dir(staging_path)
+    ready = staging_path.replace("/.landing-", "/.ready-")
+    target_fs.move(staging_path, ready)
+    _finish_moves(target_fs, target)
+    target_fs.delete_dir(ready)
     count = len(_data_files(target_fs, target))
     return spark.createDataFrame([(count, True)], "file_count bigint, copied boolean")

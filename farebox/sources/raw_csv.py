@@ -5,7 +5,7 @@ header of every file is read on its own: the file listing is metadata only and
 Spark tasks read just the first line of each file, so this costs about a
 kilobyte per file. All data lines are then read in one splittable scan as rows
 of positional text fields, joined to their file's header (a table of one row per
-file, broadcast when the file count allows) and each typed column is picked
+file) and each typed column is picked
 from its file's position.
 """
 
@@ -16,13 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.operators.joins import BROADCAST_MAX_ROWS
 from farebox.sources.files import filesystem
 from farebox.sources.tables import RAW_TRIP_SCHEMA
 
-# Lines are read with as many positional fields as the widest header, plus slack.
-EXTRA_FIELDS = 4
-
 
 def _positional_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
@@ -83,14 +79,17 @@ def read_raw_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     source_file is the file's name. Files not ending in .csv are ignored.
     Column positions are resolved once per file; each row picks its fields by
-    position.
+    position. Quotes inside quoted text are doubled, as CSV writers do. A line with
+    more fields than its file's header fails the read, since its values cannot be
+    told apart.
     """
-    headers = _positions(file_headers(spark, landing_dir)).persist()
+    headers = _positions(file_headers(spark, landing_dir))
     widest = headers.agg(F.max(F.size("_header"))).first()[0] or 0
-    width = max(widest, len(RAW_TRIP_SCHEMA.fields)) + EXTRA_FIELDS
+    width = max(widest, 1) + 1  # one more shows a line that is too long
     lines = (
         spark.read.schema(_positional_schema(width))
         .option("header", False)
+        .option("escape", '"')
         .option("pathGlobFilter", "*.csv")
         .csv(landing_dir)
     )
@@ -98,13 +97,13 @@ def read_raw_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_fields"),
         F.col("_metadata.file_name").alias("source_file"),
     )
-    if len(lines.inputFiles()) <= BROADCAST_MAX_ROWS:
-        headers = F.broadcast(headers)
     joined = fields.join(headers, "source_file", "inner")
-    first, second = F.col("_fields")[0], F.col("_fields")[1]
-    maybe_header = first.eqNullSafe(F.col("_header")[0]) & second.eqNullSafe(F.col("_header")[1])
+    first, second = F.get("_fields", F.lit(0)), F.get("_fields", F.lit(1))
+    maybe_header = first.eqNullSafe(F.get("_header", F.lit(0))) & second.eqNullSafe(F.get("_header", F.lit(1)))
     is_header = F.when(maybe_header, F.slice("_fields", 1, F.size("_header")) == F.col("_header")).otherwise(F.lit(False))
-    rows = joined.where(~is_header)
+    too_long = F.get("_fields", F.size("_header")).isNotNull()
+    broken = F.raise_error(F.concat(F.lit("more fields than the header has in a line of "), "source_file")).cast("boolean")
+    rows = joined.where(~is_header).where(F.when(too_long, broken).otherwise(F.lit(True)))
     picked = []
     for f in RAW_TRIP_SCHEMA.fields:
         if f.name == "source_file":

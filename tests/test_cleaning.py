@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.functions.times import parse_wallclock
 from farebox.operators import cleaning, dashboard, demand, summaries
 from farebox.sources.tables import nan_to_null
 from tests.boundary_rows import boundary_trips
@@ -194,5 +195,12 @@ def test_hot_key_copies_join_through_broadcast(spark):
 
     full = [{**{f.name: None for f in RAW_TRIP_SCHEMA.fields}, **r} for r in rows]
     raw = spark.createDataFrame(full, RAW_TRIP_SCHEMA)
-    got = {r["row_id"]: r["kept_row_id"] for r in cleaning.duplicate_trips(raw, hot_key_rows=10).collect()}
+    got = {r["row_id"]: r["kept_row_id"] for r in cleaning.duplicate_trips(raw).collect()}
     assert got == {**{i: 1 for i in range(2, 51)}, 101: 100, 102: 100}
+
+
+def test_times_with_anything_after_the_fraction_are_null(spark):
+    texts = ["05:00:00.5Z", "05:00:00.5+02:00", "05:00:0Z", "05:00:00. UTC", "05:00:00.25", "05:00:00"]
+    rows = spark.createDataFrame([(i, f"2016-01-04 {t}") for i, t in enumerate(texts)], "i int, t string")
+    got = rows.orderBy("i").select(parse_wallclock(F.col("t")).isNotNull().alias("ok")).collect()
+    assert [r["ok"] for r in got] == [False] * 4 + [True] * 2

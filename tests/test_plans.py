@@ -12,11 +12,9 @@ def test_clean_plan_has_one_shuffle_and_a_partial_limit(spark, sf001):
     plan = _plan(reports.clean(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    by_key = [line for line in exchanges if "_key_pickup" in line]
-    spread = [line for line in exchanges if "REPARTITION_BY_NUM" in line]
-    assert len(by_key) == 1
-    assert len(exchanges) == len(by_key) + len(spread) and len(spread) <= 1
+    exchanges = [at for at, line in enumerate(plan.splitlines()) if "Exchange" in line and "hashpartitioning" in line]
+    assert len(exchanges) == 1 and "REPARTITION" not in plan
+    assert any("Filter" in line and "_valid" in line for line in plan.splitlines()[exchanges[0] :])
 
 
 def test_summaries_aggregate_partially(spark, sf001):

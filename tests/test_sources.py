@@ -76,3 +76,22 @@ def test_publish_replaces_table(spark, scratch):
     assert sinks.publish_table(spark, "publish_probe", first).count() == 10
     rows = sorted(r[0] for r in sinks.publish_table(spark, "publish_probe", second).collect())
     assert rows == [100, 101, 102]
+
+
+def test_quoted_text_keeps_its_columns_and_long_lines_fail(spark, scratch):
+    _write(scratch, "q.csv", 'row_id,store_and_fwd_flag,total_amount\n1,"say ""hi"", ok",12.5\n2,"a\\b",3\n')
+    rows = {r["row_id"]: (r["store_and_fwd_flag"], r["total_amount"]) for r in raw_csv.read_raw_trips(spark, scratch).collect()}
+    assert rows == {1: ('say "hi", ok', 12.5), 2: ("a\\b", 3.0)}
+    _write(scratch, "r.csv", "row_id,total_amount\n3,1.0,surplus\n")  # corrupted on purpose
+    with pytest.raises(Exception, match="more fields than the header"):
+        raw_csv.read_raw_trips(spark, scratch).collect()
+
+
+def test_landing_completes_moves_that_a_stop_cut_short(spark, landed, scratch):
+    target = os.path.join(scratch, "target")
+    os.makedirs(os.path.join(target, ".ready-0"))
+    for name in ("b.csv", "meta.json"):
+        _write(os.path.join(target, ".ready-0"), name, "copied before the stop")
+    _write(target, "a.csv", "moved before the stop")
+    assert tuple(landing.land_raw_files(spark, landed, target).first()) == (3, True)
+    assert tuple(landing.land_raw_files(spark, landed, target).first()) == (3, False)
