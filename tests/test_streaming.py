@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators import cleaning, summaries
+from farebox.operators import summaries
 from farebox.plans import reports
 from farebox.sources.tables import read_table
 from farebox.streaming import trip_stream
@@ -73,12 +73,14 @@ def test_stream_alerts(spark, sf0001, streamed):
 
 def test_replayed_batch_writes_nothing_twice(spark, sf0001, tmp_path):
     raw = read_table(spark, sf0001, "trip_records")
-    first, second = raw.where("row_id % 2 = 0"), raw.where("row_id % 2 = 1")
+    middle = raw.approxQuantile("row_id", [0.5], 0.01)[0]
+    first, second = raw.where(F.col("row_id") < middle), raw.where(F.col("row_id") >= middle)
     out = str(tmp_path / "out")
     trip_stream.process_batch(first, 0, out)
     trip_stream.process_batch(second, 1, out)
     trip_stream.process_batch(second, 1, out)
     stream = trip_stream.stream_clean_trips(spark, out)
     assert stream.count() == stream.select("row_id").distinct().count()
-    batch_keys = cleaning.clean_trips(raw).select("row_id")
-    assert stream.select("row_id").exceptAll(batch_keys).count() >= 0
+    batch_keys = reports.clean(spark, sf0001).select("row_id")
+    assert stream.select("row_id").exceptAll(batch_keys).isEmpty()
+    assert batch_keys.exceptAll(stream.select("row_id")).isEmpty()
