@@ -9,7 +9,9 @@ reach the threshold are compared on their full sets.
 Texts with equal sets are compared once. Within a band, documents are first
 compared with two centres only. Then those still in different components are
 compared with each other, so no link between components is lost and a large
-group of copies never expands into all its pairs.
+group of copies never expands into all its pairs. Of these few documents
+a second, longer signature is taken, which keeps one bit of each minimum and
+tells pairs just below the threshold from links.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ PACKED = HASHES * KEPT_BITS // 64
 #: Estimates deviate by 0.04 at the threshold; a pair this far below it is four deviations away.
 LEAST_ESTIMATE = 0.59
 
+#: The longer signature's minima, of which one bit each is kept, and the same limit for its deviation of 0.015.
+LONG_HASHES, LEAST_LONG_ESTIMATE = 2048, 0.69
+
 
 def _arrays(values: np.ndarray) -> pa.Array:
     """Rows of a two-dimensional array of 64-bit integers as Arrow lists."""
@@ -76,6 +81,26 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(_sketch, schema)
 
 
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    factors = bytetext.odd_numbers(LONG_HASHES, 5)
+    for batch in batches:
+        for first, data, offsets in bytetext.runs(batch["text"]):
+            rows = len(offsets) - 1
+            row, value = bytetext.distinct(*bytetext.shingles(bytetext.words(data, offsets), rows))
+            some, begin = np.unique(row, return_index=True)
+            bits = np.zeros((rows, LONG_HASHES // 64), np.uint64)
+            for place, factor in enumerate(factors if len(some) else []):
+                low = bytetext.mix(np.minimum.reduceat(value * factor, begin)) & np.uint64(1)
+                bits[some, place // 64] |= low << np.uint64(place % 64)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, rows), _arrays(bits)], ["doc_id", "bits"])
+
+
+def long_similarity(left: Column, right: Column) -> Column:
+    """Similarity from two long signatures, half of whose bits agree by chance where the minima differ."""
+    different = reduce(Column.__add__, (F.bit_count(left[n].bitwiseXOR(right[n])) for n in range(LONG_HASHES // 64)))
+    return 1 - 2 * different / LONG_HASHES
+
+
 def estimated_similarity(left: Column, right: Column) -> Column:
     """Similarity from two packed signatures, corrected for low bits that agree by chance."""
     ones = F.lit(int("1" * (64 // KEPT_BITS), 2**KEPT_BITS))
@@ -140,13 +165,15 @@ def _estimated(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(close).select("a", "b")
 
 
-def _pairs_apart(members: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
+def _pairs_apart(members: DataFrame, texts: DataFrame, whole: DataFrame, components: DataFrame) -> DataFrame:
     """Pair documents of one band that are still in different components and could be similar."""
     apart = members.join(components, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = stored(apart.join(mixed.select("band"), "band").join(texts.select("doc_id", "n_shingles", "packed"), "doc_id"), "near_apart")
+    apart = stored(apart.join(mixed.select("band"), "band").join(texts.select("doc_id", "n_shingles"), "doc_id"), "near_apart")
+    signed = whole.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sign, "doc_id long, bits array<long>")
+    apart = apart.join(stored(signed, "near_signatures"), "doc_id")
     left, right = (apart.select("band", *(F.col(c).alias(f"{c}_{x}") for c in apart.columns if c != "band")) for x in "ab")
-    close = estimated_similarity(F.col("packed_a"), F.col("packed_b")) >= LEAST_ESTIMATE
+    close = long_similarity(F.col("bits_a"), F.col("bits_b")) >= LEAST_LONG_ESTIMATE
     sizes = 100 * F.least("n_shingles_a", "n_shingles_b") >= THRESHOLD * F.greatest("n_shingles_a", "n_shingles_b")
     joined = left.join(right, (left["band"] == right["band"]) & (F.col("component_a") < F.col("component_b")) & sizes & close)
     return joined.select(*_pairs("doc_id_a", "doc_id_b")).distinct()
@@ -173,7 +200,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = _star_pairs(members, texts)
     links = confirm(pairs, whole)
     components = smallest_reachable(links)
-    rest = stored(_pairs_apart(members, texts, components).join(pairs, ["a", "b"], "left_anti"), "near_candidates")
+    rest = stored(_pairs_apart(members, texts, whole, components).join(pairs, ["a", "b"], "left_anti"), "near_candidates")
     more = confirm(rest, whole)
     if not more.isEmpty():
         components = smallest_reachable(links.union(more))

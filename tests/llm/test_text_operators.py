@@ -69,6 +69,28 @@ def test_near_copies_form_the_components_of_all_pairs(docs):
     assert _by_id(near_duplicates.near_duplicates(docs)) == want
 
 
+def test_chains_of_edits_around_the_threshold_lose_no_link(spark):
+    """Copies made up by changing up to seven words, many too far from the original but close to another copy."""
+    dice = random.Random(11)
+    original = [f"w{dice.randrange(10**6)}" for _ in range(150)]
+    texts = [original]
+    for i in range(150):
+        words = list(dice.choice(texts) if i % 3 else original)
+        for place in dice.sample(range(150), dice.randint(1, 7)):
+            words[place] = f"e{i}x{place}"
+        texts.append(words)
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    component = list(range(len(texts)))
+    for a, left in enumerate(sets):
+        for b in range(a):
+            if 100 * len(left & sets[b]) >= 75 * len(left | sets[b]) and component[a] != component[b]:
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert len(set(component)) > 10
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(rows).collect()} == dict(enumerate(component))
+
+
 def test_measures_count_whole_texts(docs):
     measured = {r["doc_id"]: r["measures"] for r in quality_rules.text_measures(docs).collect()}
     for i, text in enumerate(_texts()):
