@@ -166,16 +166,22 @@ def _estimated(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _pairs_apart(members: DataFrame, texts: DataFrame, whole: DataFrame, components: DataFrame) -> DataFrame:
-    """Pair documents of one band that are still in different components and could be similar."""
+    """Pair documents of one band that are still in different components and could be similar.
+
+    A pair that shares several bands is made in the first of them only.
+    """
     apart = members.join(components, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = stored(apart.join(mixed.select("band"), "band").join(texts.select("doc_id", "n_shingles"), "doc_id"), "near_apart")
+    before = F.slice("bands", 1, F.array_position("bands", F.col("band")).cast("int") - 1).alias("before")
+    apart = apart.join(mixed.select("band"), "band").join(texts.select("doc_id", "n_shingles", "bands"), "doc_id")
+    apart = stored(apart.select("band", "doc_id", "component", "n_shingles", before), "near_apart")
     signed = whole.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sign, "doc_id long, bits array<long>")
     apart = apart.join(stored(signed, "near_signatures"), "doc_id")
     left, right = (apart.select("band", *(F.col(c).alias(f"{c}_{x}") for c in apart.columns if c != "band")) for x in "ab")
     close = long_similarity(F.col("bits_a"), F.col("bits_b")) >= LEAST_LONG_ESTIMATE
     sizes = 100 * F.least("n_shingles_a", "n_shingles_b") >= THRESHOLD * F.greatest("n_shingles_a", "n_shingles_b")
-    joined = left.join(right, (left["band"] == right["band"]) & (F.col("component_a") < F.col("component_b")) & sizes & close)
+    first_shared = ~F.arrays_overlap("before_a", "before_b")
+    joined = left.join(right, (left["band"] == right["band"]) & (F.col("component_a") < F.col("component_b")) & sizes & close & first_shared)
     return joined.select(*_pairs("doc_id_a", "doc_id_b")).distinct()
 
 
