@@ -115,14 +115,12 @@ def enrich(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_trips(raw: DataFrame, observation=None) -> DataFrame:
+def clean_trips(raw: DataFrame) -> DataFrame:
     """Raw trips (NaN already null) to clean, enriched trips.
 
     The parse, the duration and the validity flag are computed once per row in
     one projection, and invalid rows are dropped above it, before the keep-first
-    step shuffles the rest. An optional Observation collects the quality
-    counts (rows with both times, rows also valid) during whatever action runs
-    the plan, without a second scan.
+    step shuffles the rest.
     """
     parsed = parse_times(raw)
     flagged = parsed.withColumn(
@@ -132,12 +130,6 @@ def clean_trips(raw: DataFrame, observation=None) -> DataFrame:
             F.lit(False),
         ),
     )
-    if observation is not None:
-        flagged = flagged.observe(
-            observation,
-            F.count_if(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull()).alias("original_rows"),
-            F.count_if("_valid").alias("valid_rows"),
-        )
     return enrich(keep_first(where_computed(flagged, F.col("_valid")).drop("_valid")))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import cleaning, dashboard, demand, summaries
@@ -20,7 +20,7 @@ from farebox.sources.files import exists as _exists
 from farebox.sources.storage import new_run_dir, shared_dir
 from farebox.sources.tables import read_table, read_trip_records
 
-CLEAN_TABLE = "clean_trips"
+CLEAN_TABLE, REJECTED_TABLE = "clean_trips", "rejected_trips"
 
 
 def run_clean_job(
@@ -28,21 +28,14 @@ def run_clean_job(
 ) -> tuple[DataFrame, dict]:
     """Clean raw trips, write them as Parquet and load the catalog table as a full refresh.
 
-    Quality counts are observed while the clean rows are written, with no
-    extra scan, and written beside them. The catalog table is then pointed at
-    the written dataset (batches=1) or loaded from it in batches. Returns the
-    written clean trips and the counts (raw_rows, original_rows, valid_rows,
-    removed_rows).
+    Quality counts are written beside the clean rows. They come from an aggregate
+    of their own, so that tasks run again after a lost executor count no row
+    twice. The catalog table is then pointed at the written dataset (batches=1)
+    or loaded from it in batches. Returns the written clean trips and the counts
+    (original_rows, valid_rows, removed_rows).
     """
-    read_obs, quality_obs = Observation("raw_lines"), Observation("quality")
-    observed_raw = raw.observe(read_obs, F.count(F.lit(1)).alias("raw_rows"))
-    clean = sinks.write_parquet(cleaning.clean_trips(observed_raw, quality_obs), f"{out_dir}/clean_trips")
-    counts = {**read_obs.get, **quality_obs.get}
-    counts["removed_rows"] = counts["original_rows"] - counts["valid_rows"]
-    spark.createDataFrame(
-        [(counts["original_rows"], counts["valid_rows"], counts["removed_rows"])],
-        "original_rows bigint, valid_rows bigint, removed_rows bigint",
-    ).write.mode("overwrite").parquet(f"{out_dir}/quality_counts")
+    clean = sinks.write_parquet(cleaning.clean_trips(raw), f"{out_dir}/clean_trips")
+    counts = sinks.write_parquet(cleaning.quality_counts(raw), f"{out_dir}/quality_counts").first().asDict()
     if table and batches == 1:
         sinks.publish_table(spark, table, f"{out_dir}/clean_trips")
     elif table:
@@ -50,12 +43,21 @@ def run_clean_job(
     return clean, counts
 
 
-def clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean trip table built from trip_records, as written by the cleaning job."""
-    clean, _ = run_clean_job(spark, read_trip_records(spark, tables_dir), new_run_dir(spark, "clean_trips"))
+def clean_landed_trips(spark: SparkSession, landing_dir: str, line_breaks: bool = False) -> DataFrame:
+    """The clean trip table built from landed CSV files, as written by the cleaning job."""
+    raw = raw_csv.read_raw_trips(spark, landing_dir, line_breaks)
+    clean, _ = run_clean_job(spark, raw, new_run_dir(spark, "clean_trips"))
     return clean
 
 
+def quarantine_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the rows that cleaning drops, with the first rule each breaks, in the table rejected_trips."""
+    path = f"{new_run_dir(spark, 'rejected_trips')}/rejected_trips"
+    rejected = sinks.write_parquet(cleaning.rejected_trips(read_trip_records(spark, tables_dir)), path)
+    sinks.publish_table(spark, REJECTED_TABLE, path)
+    return rejected
+
+
 def refresh_trip_table(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
     """Clean trips loaded into the catalog table in several batches, read back from the table."""
     run = new_run_dir(spark, "refresh_trip_table")
@@ -172,7 +174,8 @@ def run_batch(
     Returns one row per stage with the rows it counted. Any failing stage raises.
     """
     landed = landing.land_raw_files(spark, source_dir, landing_dir).first()["file_count"]
-    clean, counts = run_clean_job(spark, raw_csv.read_raw_trips(spark, landing_dir), out_dir, table)
+    raw = raw_csv.read_raw_trips(spark, landing_dir)
+    clean, counts = run_clean_job(spark, raw, out_dir, table)
     summarize(clean, out_dir).write.mode("overwrite").parquet(f"{out_dir}/trip_summary")
     summaries.overall_metrics(clean).write.mode("overwrite").parquet(f"{out_dir}/overall_metrics")
     summaries.duration_percentiles(clean).write.mode("overwrite").parquet(f"{out_dir}/duration_percentiles")
@@ -182,7 +185,7 @@ def run_batch(
     daily_rows = spark.read.parquet(f"{out_dir}/daily_summary").count()
     stages = [
         ("landed_files", landed),
-        ("raw_rows", counts["raw_rows"]),
+        ("raw_rows", raw.count()),
         ("timed_rows", counts["original_rows"]),
         ("valid_rows", counts["valid_rows"]),
         ("clean_rows", clean.count()),

@@ -74,14 +74,15 @@ def _positions(headers: DataFrame) -> DataFrame:
     )
 
 
-def read_raw_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
+def read_raw_trips(spark: SparkSession, landing_dir: str, line_breaks: bool = False) -> DataFrame:
     """Every data line of every landed .csv file (case-sensitive suffix) as a typed raw trip row.
 
     source_file is the file's name. Files not ending in .csv are ignored.
     Column positions are resolved once per file; each row picks its fields by
     position. Quotes inside quoted text are doubled, as CSV writers do. A line with
     more fields than its file's header fails the read, since its values cannot be
-    told apart.
+    told apart. With line_breaks, quoted text may span lines; Spark then reads
+    each file in one task, so leave it off for very large files.
     """
     headers = _positions(file_headers(spark, landing_dir))
     widest = headers.agg(F.max(F.size("_header"))).first()[0] or 0
@@ -90,6 +91,7 @@ def read_raw_trips(spark: SparkSession, landing_dir: str) -> DataFrame:
         spark.read.schema(_positional_schema(width))
         .option("header", False)
         .option("escape", '"')
+        .option("multiLine", line_breaks)
         .option("pathGlobFilter", "*.csv")
         .csv(landing_dir)
     )

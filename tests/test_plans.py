@@ -1,6 +1,6 @@
 """Physical plans: one shuffle to clean, partial work before every shuffle, no Python in the hot path."""
 
-from farebox.plans import reports
+from farebox.plans import batch, reports
 
 
 def _plan(df) -> str:
@@ -25,3 +25,10 @@ def test_summaries_aggregate_partially(spark, sf001):
 def test_scan_prunes_columns(spark, sf001):
     plan = reports.pickup_density(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "fare_amount" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_rejected_trips_stay_in_the_quarantine_table(spark, sf0001):
+    returned = batch.quarantine_rejected_trips(spark, sf0001)
+    kept = spark.read.table(batch.REJECTED_TABLE)
+    assert kept.count() == reports.rejected_trips(spark, sf0001).count() > 0
+    assert kept.exceptAll(returned).isEmpty() and returned.exceptAll(kept).isEmpty()

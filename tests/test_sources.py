@@ -95,3 +95,9 @@ def test_landing_completes_moves_that_a_stop_cut_short(spark, landed, scratch):
     _write(target, "a.csv", "moved before the stop")
     assert tuple(landing.land_raw_files(spark, landed, target).first()) == (3, True)
     assert tuple(landing.land_raw_files(spark, landed, target).first()) == (3, False)
+
+
+def test_text_with_line_breaks_reads_back(spark, scratch):
+    _write(scratch, "n.csv", 'row_id,store_and_fwd_flag,total_amount\n1,"two\nlines",12.5\n2,N,3\n')  # made up for the test
+    rows = {r["row_id"]: (r["store_and_fwd_flag"], r["total_amount"]) for r in raw_csv.read_raw_trips(spark, scratch, line_breaks=True).collect()}
+    assert rows == {1: ("two\nlines", 12.5), 2: ("N", 3.0)}
