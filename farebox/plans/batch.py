@@ -154,16 +154,20 @@ def evaluate_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.evaluate_demand_model(demand.score(model, split))
 
 
+def score_requests(requests: DataFrame, model_path: str, out_dir: str) -> DataFrame:
+    """Score demand requests with a saved model, reading no trips; invalid requests are also written aside."""
+    scored = sinks.write_parquet(demand.predict_demand(PipelineModel.load(model_path), requests), f"{out_dir}/predictions")
+    scored.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{out_dir}/invalid_requests")
+    return scored
+
+
 def predict_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score demand requests with the saved model; invalid requests are also written aside."""
+    """Score demand requests with the model for all trips of the folder, fitted first if none is saved."""
     run = new_run_dir(spark, "predict_demand")
     clean, _ = run_clean_job(spark, read_trip_records(spark, tables_dir), run, table=None)
     split = split_demand_groups(spark, clean, run)
-    model, _ = demand_model(spark, split, _model_root(spark))
-    requests = read_table(spark, tables_dir, "demand_requests")
-    scored = sinks.write_parquet(demand.predict_demand(model, requests), f"{run}/predictions")
-    scored.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{run}/invalid_requests")
-    return scored
+    _, model_path = demand_model(spark, split, _model_root(spark))
+    return score_requests(read_table(spark, tables_dir, "demand_requests"), model_path, run)
 
 
 def run_batch(

@@ -1,8 +1,9 @@
-"""Command line: run a report, the cleaning job, the whole batch or the trip stream.
+"""Command line: run a report, the cleaning job, the whole batch, demand scoring or the trip stream.
 
     python -m farebox.plans.cli report daily_summary --tables /data/taxi --out /warehouse/daily
     python -m farebox.plans.cli clean --tables /data/taxi --out /warehouse/taxi/run-1 --table clean_trips
     python -m farebox.plans.cli batch --source /landing/in --landing /landing/raw --out /warehouse/taxi/run-1
+    python -m farebox.plans.cli predict --tables /data/taxi --model /warehouse/taxi/run-1/models/<name> --out /warehouse/scores
     python -m farebox.plans.cli stream --source /landing/stream --out /warehouse/stream --checkpoint /chk/stream
 
 Spark settings come from spark-submit or spark-defaults; writing jobs expect
@@ -17,7 +18,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from farebox.plans import batch, reports
-from farebox.sources.tables import read_trip_records
+from farebox.sources.tables import read_table, read_trip_records
 from farebox.streaming import trip_stream
 
 
@@ -50,6 +51,11 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", required=True)
     run.add_argument("--table", default=batch.CLEAN_TABLE)
 
+    predict = commands.add_parser("predict", help="score demand_requests with a saved model")
+    predict.add_argument("--tables", required=True)
+    predict.add_argument("--model", required=True)
+    predict.add_argument("--out", required=True)
+
     stream = commands.add_parser("stream", help="clean raw trip files incrementally as they arrive")
     stream.add_argument("--source", required=True)
     stream.add_argument("--out", required=True)
@@ -70,6 +76,8 @@ def main(argv: list[str] | None = None) -> None:
         print(counts)
     elif args.command == "batch":
         batch.run_batch(spark, args.source, args.landing, args.out, args.table).show(truncate=False)
+    elif args.command == "predict":
+        batch.score_requests(read_table(spark, args.tables, "demand_requests"), args.model, args.out)
     else:
         raw = trip_stream.raw_trip_stream(spark, args.source, args.files_per_batch)
         query = trip_stream.start_trip_stream(raw, args.out, args.checkpoint, available_now=args.once)
