@@ -4,6 +4,8 @@ Byte-level BPE splits text before it merges, and never joins characters across
 the start of a word's own leading space. So the ids of a text are those of its
 pieces, cut before the last white-space character ahead of each word. Texts
 with white space beyond ASCII are encoded whole, since its runs may cross a cut.
+So are texts that hold one of the tokenizer's added tokens, which it looks for
+before it splits.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import regex
 from farebox.llm.bytetext import IS_SPACE
 
 #: White space of the split pattern besides the ASCII characters that texts are cut at.
-WIDE_SPACE = re.compile("[\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
+WIDE_SPACE = "[\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
 
 #: The split pattern of byte-level BPE.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -53,6 +55,9 @@ class PieceEncoder:
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.model = self.tokenizer.model
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)")
+        self.uncut = re.compile("|".join([WIDE_SPACE, *added]))
         self._forget()
 
     def _forget(self) -> None:
@@ -63,8 +68,13 @@ class PieceEncoder:
     def _merge(self, part: str) -> list:
         return self.model.tokenize(part.encode().decode("latin-1").translate(BYTE_LETTERS))
 
+    def _ids(self, piece: str) -> list[int]:
+        if self.added.search(piece):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return [t.id for part in SPLIT.findall(piece) for t in self._merge(part)]
+
     def _learn(self, pieces: list[bytes]) -> None:
-        got = [[t.id for part in SPLIT.findall(p.decode()) for t in self._merge(part)] for p in pieces]
+        got = [self._ids(p.decode()) for p in pieces]
         sizes = np.fromiter(map(len, got), np.int64, len(got))
         flat = np.fromiter((i for ids in got for i in ids), np.uint32, int(sizes.sum()))
         count = len(self.known)
@@ -84,10 +94,10 @@ class PieceEncoder:
         space = IS_SPACE[data]
         cut = np.zeros(len(data), bool)
         cut[:-1] = space[:-1] & ~space[1:]
-        if WIDE_SPACE.search(text := data.tobytes().decode()):
+        if self.uncut.search(text := data.tobytes().decode()):
             edges = offsets.tolist()
             for first, last in zip(edges, edges[1:], strict=False):
-                if WIDE_SPACE.search(data[first:last].tobytes().decode()):
+                if self.uncut.search(data[first:last].tobytes().decode()):
                     cut[first:last] = False
         del text
         filled = offsets[:-1][offsets[1:] > offsets[:-1]]

@@ -160,9 +160,13 @@ def test_token_shards_hold_the_tokenizer_s_ids(spark, docs, scratch):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    token_shards.write_token_shards(docs, f"{scratch}/shards", path)
+    # made-up texts that hold the tokenizer's own mark for the end of a text
+    marked = ["one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|><|endoftext|>\n b\u3000 c", "<|endof", "text|> d"]
+    texts = [*_texts(), *marked]
+    more = spark.createDataFrame([(i, t) for i, t in enumerate(texts) if t in marked], "doc_id long, text string")
+    token_shards.write_token_shards(docs.select("doc_id", "text").union(more), f"{scratch}/shards", path)
     rows = [r.asDict() for r in spark.read.parquet(f"{scratch}/shards").orderBy("shard").collect()]
-    tokenizer, texts = Tokenizer.from_file(path), _texts()
+    tokenizer = Tokenizer.from_file(path)
     for row in rows:
         shard = token_shards.TokenShard(row)
         for key in shard.keys.tolist():
