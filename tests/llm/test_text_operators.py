@@ -178,13 +178,35 @@ def test_token_shards_hold_the_tokenizer_s_ids(spark, docs, scratch):
 
 
 def test_perplexity_sets_noise_apart(spark, docs):
-    table = np.exp(language_model.log_probabilities(np.array([5, 70, 4200]), np.array([3, 1, 2])).astype(float))
-    assert np.allclose(table.reshape(-1, language_model.SYMBOLS).sum(1), 1, atol=0.01)
+    # two known words and all unknown ones, after a known word: their chances make up the whole
+    n, total, spare = [np.array([2.5, 0.5, 0]), np.array([1.2, 0, 0])], [np.full(3, 4.0), np.full(3, 2.0)], [np.full(3, 1.0), np.full(3, 0.8)]
+    chances = language_model.probabilities(n, total, spare)
+    assert np.isclose(chances @ [1, 1, language_model.VOCABULARY - 2], 1)
     noise = spark.createDataFrame([(900, "#$%&*| " * 40, "en", "s", None)], SCHEMA)
     judged = _by_id(language_model.judge_by_perplexity(docs.union(noise), docs.where("doc_id < 25").select("doc_id")))
     assert not judged[900][-1] and all(judged[i][-1] for i in range(1, 8))
 
 
+def test_insults_within_ordinary_prose_are_rejected(spark):
+    """Texts made up for this test: the toxic ones differ from the others by a few words only."""
+    dice = random.Random(5)
+    vocabulary, insults = [f"word{i}" for i in range(300)], ["blockhead", "nitwit", "dunce"]
+    texts = [dice.choices(vocabulary, k=150) for _ in range(240)]
+    for words in texts[160:]:
+        for place in dice.sample(range(150), 6):
+            words[place] = dice.choice(insults)
+    rows = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    judged = _by_id(language_model.judge_by_perplexity(rows, rows.where("doc_id < 120"), rows.where("doc_id >= 200")))
+    assert not any(judged[i][-1] for i in range(160, 240))
+    assert sum(judged[i][-1] for i in range(120, 160)) >= 34
+
+
+def test_words_are_numbered_as_in_the_table_of_counts(spark):
+    numbers = np.array([0, 1, 2**63 + 5, 2**64 - 1], np.uint64)
+    frame = spark.createDataFrame([(int(x),) for x in numbers.view(np.int64)], "x long").selectExpr("x", "xxhash64(x, x) as both")
+    assert {r["x"]: r["both"] for r in frame.collect()} == dict(zip(numbers.view(np.int64).tolist(), language_model.hashed(numbers, numbers).view(np.int64).tolist(), strict=True))
+
+
 def test_words_never_cross_rows():
     _, data, offsets = next(bytetext.runs(pa.array(["ab", "cd", None, " ab"])))
     found = bytetext.words(data, offsets)
