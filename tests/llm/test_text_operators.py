@@ -52,6 +52,17 @@ def test_repeated_text_is_removed_as_by_brute_force(docs):
         spans = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         want[i] = len(data), int(gone.sum()), spans, hashlib.sha256(bytes(b for b, g in zip(data, gone, strict=True) if not g)).hexdigest()
     assert _by_id(repeated_text.remove_repeats(docs)) == want
+    assert _by_id(repeated_text.remove_repeats(docs, crowd=1)) == want
+
+
+def test_surroundings_of_one_anchor_are_dealt_out_over_many_shards():
+    passage = "a passage that very many documents hold, each with other words around it"
+    data = [f"{hashlib.sha256(b'%d' % i).hexdigest()}{passage}{hashlib.sha256(b'-%d' % i).hexdigest()}".encode() for i in range(500)]
+    ends = np.cumsum([len(x) for x in data])
+    found = repeated_text.find_anchors(np.frombuffer(b"".join(data), np.uint8), ends, np.arange(500))
+    one = found.key == max(set(found.key.tolist()), key=lambda k: len(set(found.around[found.key == k].tolist())))
+    dealt = dict(repeated_text._deal(found, np.where(one, repeated_text.CROWDED, repeated_text.NEW), 6))
+    assert sum(map(len, dealt.values())) == one.sum() >= 200 and max(map(len, dealt.values())) < one.sum() / 8
 
 
 def test_near_copies_form_the_components_of_all_pairs(docs):
