@@ -25,13 +25,12 @@ def parse_wallclock(text: Column) -> Column:
     # the cast alone would accept a zone after the seconds
     seconds = F.translate(F.substr(t, F.lit(18)), "0123456789", "")
     shaped = (
-        ((n == 19) | ((n >= 21) & (at(20) == ".")))
+        (((n == 19) & (seconds == "")) | ((n >= 21) & (at(20) == ".") & (seconds == ".")))
         & (at(5) == "-")
         & (at(8) == "-")
         & at(11).isin(" ", "T")
         & (at(14) == ":")
         & (at(17) == ":")
-        & seconds.isin("", ".")
     )
     return F.when(shaped, t).try_cast("timestamp_ntz")
 

@@ -115,8 +115,8 @@ def enrich(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
-    """Raw trips (NaN already null) to clean, enriched trips.
+def clean_trips(raw: DataFrame, order: str = "row_id") -> DataFrame:
+    """Raw trips (NaN already null) to clean, enriched trips. Of copies, the first by `order` stays.
 
     The parse, the duration and the validity flag are computed once per row in
     one projection, and invalid rows are dropped above it, before the keep-first
@@ -130,7 +130,7 @@ def clean_trips(raw: DataFrame) -> DataFrame:
             F.lit(False),
         ),
     )
-    return enrich(keep_first(where_computed(flagged, F.col("_valid")).drop("_valid")))
+    return enrich(keep_first(where_computed(flagged, F.col("_valid")).drop("_valid"), order=order))
 
 
 def rejected_trips(raw: DataFrame) -> DataFrame:
@@ -162,13 +162,15 @@ def duplicate_trips(raw: DataFrame) -> DataFrame:
     return rows.join(first, same).where("row_id != kept_row_id").select("row_id", "kept_row_id")
 
 
+def row_counts(raw: DataFrame) -> DataFrame:
+    """All rows, rows with both times, rows that also pass validation, and the difference of these two, in one scan."""
+    counts = [F.count("*").alias("raw_rows"), F.count_if("_timed").alias("original_rows"), F.count_if("_valid").alias("valid_rows")]
+    return flag_rows(parse_times(raw)).agg(*counts).withColumn("removed_rows", F.col("original_rows") - F.col("valid_rows"))
+
+
 def quality_counts(raw: DataFrame) -> DataFrame:
-    """Rows with both times, rows that also pass validation, and the difference, in one scan."""
-    flagged = flag_rows(parse_times(raw))
-    return (
-        flagged.agg(F.count_if("_timed").alias("original_rows"), F.count_if("_valid").alias("valid_rows"))
-        .withColumn("removed_rows", F.col("original_rows") - F.col("valid_rows"))
-    )
+    """Rows with both times, rows that also pass validation, and the difference."""
+    return row_counts(raw).drop("raw_rows")
 
 
 def quality_counts_by_file(raw: DataFrame) -> DataFrame:

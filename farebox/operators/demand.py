@@ -257,3 +257,36 @@ def classify_demand(scored: DataFrame, threshold: float = HIGH_DEMAND) -> DataFr
             "is_high_demand": prediction > threshold,
         }
     )
+
+
+def week_of_requested_zones(requests: DataFrame) -> DataFrame:
+    """Every hour of a week for each distinct zone that requests name or lie in."""
+    zones = request_zone(requests).select("zona").where("zona is not null").distinct()
+    days = zones.withColumn("dia_semana", F.explode(F.sequence(F.lit(1), F.lit(7))))
+    return days.withColumn("hora", F.explode(F.sequence(F.lit(0), F.lit(23))))
+
+
+def forecast_week(model: PipelineModel, requests: DataFrame, threshold: float = HIGH_DEMAND) -> DataFrame:
+    """Estimated trips of every requested zone for a whole week, by a model fitted earlier."""
+    scored = classify_demand(score(model, week_of_requested_zones(requests)), threshold)
+    return scored.select("zona", "dia_semana", "hora", "prediction", "estimated_trips", "is_high_demand")
+
+
+def last_two_years(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The demand groups of the latest pickup year and of the year before, each built from its own trips alone."""
+    year = F.year(PICKUP)
+    last = clean.agg(F.max(year)).first()[0] or 0
+    return tuple(demand_features(demand_table(clean.where(year == y))).withColumn("demanda", F.col("label").cast("bigint")) for y in (last, last - 1))
+
+
+def backtest(groups: DataFrame, prior: DataFrame, **params) -> DataFrame:
+    """Predict the demand of `groups` by a model fitted on `prior` alone, beside what the same group had there.
+
+    No rows if either table is empty.
+    """
+    if prior.isEmpty() or groups.isEmpty():
+        groups = groups.where("false").withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        groups = score(demand_pipeline(**params).fit(prior.drop("demanda")), groups)
+    before = prior.select(*GROUP_KEY, F.col("demanda").alias("prior_demanda"))
+    return groups.join(before, list(GROUP_KEY), "left").select(*GROUP_KEY, "demanda", "prior_demanda", "prediction")

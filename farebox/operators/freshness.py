@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import parse_wallclock
+from farebox.operators import cleaning
 
 
 def _earlier_max(per_file: DataFrame) -> DataFrame:
@@ -97,3 +98,35 @@ SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch(first_landed_at) / 86400) AS IN
        count(*) AS files, CAST(sum(raw_rows) AS BIGINT) AS raw_rows, CAST(sum(late_rows) AS BIGINT) AS late_rows
 FROM ({FILE_FRESHNESS_SQL}) GROUP BY 1
 """
+
+
+def daily_revenue_revisions(landing_files: DataFrame, raw: DataFrame) -> DataFrame:
+    """How each pickup date's revenue grew, one row per date and file that added trips to it.
+
+    A file counts at its first arrival. Of trips that cleaning takes for copies, the
+    one that arrived first counts, so landing a file again changes nothing, and a
+    date's last revenue_so_far is its revenue in the clean trips.
+    """
+    arrival = F.struct("landed_at", "file_id")
+    arrivals = landing_files.groupBy(F.col("file_name").alias("source_file")).agg(F.min(arrival).alias("arrival"))
+    columns = ["row_id", "source_file", *cleaning.DEDUP_KEY]
+    trips = cleaning.valid(cleaning.parse_times(raw)).select(*columns).join(arrivals, "source_file")
+    new = cleaning.keep_first(trips.withColumn("order", F.struct("arrival", "row_id")), order="order")
+    added = new.groupBy(F.to_date(cleaning.PICKUP).alias("date"), "arrival").agg(
+        F.count("*").alias("new_trips"), F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("new_revenue")
+    )
+    so_far = F.sum("new_revenue").over(Window.partitionBy("date").orderBy("arrival"))
+    return added.select("date", "arrival.file_id", "arrival.landed_at", "new_trips", "new_revenue", so_far.alias("revenue_so_far"))
+
+
+DAILY_REVENUE_REVISIONS_SQL = """
+WITH arrivals AS (
+  SELECT * FROM landing_files QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at, file_id) = 1),
+new AS (
+  SELECT file_id, landed_at, CAST(pickup AS DATE) AS date, total_amount
+  FROM parsed_trips p JOIN arrivals a ON a.file_name = p.source_file WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY pickup, trip_distance, total_amount ORDER BY landed_at, file_id, row_id) = 1)
+SELECT date, file_id, landed_at, count(*) AS new_trips, coalesce(sum(total_amount), 0) AS new_revenue,
+       sum(coalesce(sum(total_amount), 0)) OVER (PARTITION BY date ORDER BY landed_at, file_id) AS revenue_so_far
+FROM new GROUP BY 1, 2, 3
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import cell, payment_label, vendor_label, weekday_label, day_order
+from farebox.operators.percentiles import exact_percentiles
 
 PICKUP = "tpep_pickup_datetime"
 QUANTILES = (0.5, 0.9, 0.95)
@@ -83,8 +84,8 @@ FROM clean_trips
 
 
 def duration_percentiles(clean: DataFrame) -> DataFrame:
-    """Exact percentiles with linear interpolation between neighbouring values."""
-    return clean.agg(F.percentile("trip_duration_min", list(QUANTILES)).alias("_q")).select(*_percentile_columns("_q"))
+    """Exact percentiles of trip minutes, with linear interpolation between neighbouring values."""
+    return exact_percentiles(clean, "trip_duration_min", {f"p{int(q * 100)}_duration": q for q in QUANTILES})
 
 
 DURATION_PERCENTILES_SQL = """
@@ -95,14 +96,8 @@ FROM clean_trips
 
 
 def trip_summary(clean: DataFrame) -> DataFrame:
-    """The overall summary row: metrics and exact duration percentiles, in one aggregation."""
-    metrics = _metric_columns(clean)
-    names = ["total_trips", "avg_trip_distance", "avg_fare", "avg_duration", "total_revenue"]
-    if "tip_amount" in clean.columns:
-        names.append("avg_tip_pct")
-    return clean.agg(*metrics, F.percentile("trip_duration_min", list(QUANTILES)).alias("_q")).select(
-        *names, *_percentile_columns("_q")
-    )
+    """The overall summary row: metrics, then exact duration percentiles. Both inputs of the join are one row."""
+    return overall_metrics(clean).join(duration_percentiles(clean), how="cross")
 
 
 TRIP_SUMMARY_SQL = """

@@ -9,12 +9,13 @@ folder per run under the shared folder the session names in spark.checkpoint.dir
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import cleaning, dashboard, demand, summaries
+from farebox.operators import cleaning, dashboard, demand, exports, routes, summaries
 from farebox.sources import landing, raw_csv, sinks
 from farebox.sources.files import exists as _exists
 from farebox.sources.storage import new_run_dir, shared_dir
@@ -24,22 +25,19 @@ CLEAN_TABLE, REJECTED_TABLE = "clean_trips", "rejected_trips"
 
 
 def run_clean_job(
-    spark: SparkSession, raw: DataFrame, out_dir: str, table: str | None = CLEAN_TABLE, batches: int = 1
+    spark: SparkSession, raw: DataFrame, out_dir: str, table: str | None = CLEAN_TABLE
 ) -> tuple[DataFrame, dict]:
     """Clean raw trips, write them as Parquet and load the catalog table as a full refresh.
 
     Quality counts are written beside the clean rows. They come from an aggregate
     of their own, so that tasks run again after a lost executor count no row
-    twice. The catalog table is then pointed at the written dataset (batches=1)
-    or loaded from it in batches. Returns the written clean trips and the counts
-    (original_rows, valid_rows, removed_rows).
+    twice. The catalog table is then pointed at the written dataset. Returns the
+    written clean trips and the counts (raw_rows, original_rows, valid_rows, removed_rows).
     """
     clean = sinks.write_parquet(cleaning.clean_trips(raw), f"{out_dir}/clean_trips")
-    counts = sinks.write_parquet(cleaning.quality_counts(raw), f"{out_dir}/quality_counts").first().asDict()
-    if table and batches == 1:
+    counts = sinks.write_parquet(cleaning.row_counts(raw), f"{out_dir}/quality_counts").first().asDict()
+    if table:
         sinks.publish_table(spark, table, f"{out_dir}/clean_trips")
-    elif table:
-        sinks.refresh_table(spark, clean, table, f"{out_dir}/table_{table}", batches)
     return clean, counts
 
 
@@ -58,11 +56,47 @@ def quarantine_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame
     return rejected
 
 
-def refresh_trip_table(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
-    """Clean trips loaded into the catalog table in several batches, read back from the table."""
-    run = new_run_dir(spark, "refresh_trip_table")
-    clean, _ = run_clean_job(spark, read_trip_records(spark, tables_dir), run, table=None)
-    return sinks.refresh_table(spark, clean, CLEAN_TABLE, f"{run}/table_{CLEAN_TABLE}", batches)
+def clean_published_files(spark: SparkSession, landing_dir: str, line_breaks: bool = False) -> DataFrame:
+    """Clean trip files as they are published, without row ids, and write the result.
+
+    Of copies, the first one stays: by file name, then from top to bottom. Columns that
+    the trip schema doesn't name follow at the end, as texts.
+    """
+    raw, unknown = raw_csv.read_published_trips(spark, landing_dir, line_breaks, cleaning.DERIVED_COLUMNS)
+    clean = cleaning.clean_trips(raw, "source_order")
+    known = [c for c in clean.columns if c not in unknown and c != "source_order"]
+    return sinks.write_parquet(clean.select(*known, *unknown), f"{new_run_dir(spark, 'clean_published_files')}/clean_trips")
+
+
+def written_clean_trips(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Clean trips written once, for jobs that read them more than once."""
+    return sinks.write_parquet(cleaning.clean_trips(read_trip_records(spark, tables_dir)), f"{new_run_dir(spark, job)}/clean_trips")
+
+
+def refresh_trip_table(spark: SparkSession, tables_dir: str, batch_rows: int = 5_000_000) -> DataFrame:
+    """Clean trips loaded into the catalog table in files of bounded size, read back from the table."""
+    clean = cleaning.clean_trips(read_trip_records(spark, tables_dir))
+    return sinks.refresh_table(spark, clean, CLEAN_TABLE, f"{new_run_dir(spark, 'refresh_trip_table')}/clean_trips", batch_rows)
+
+
+def route_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that cost more than twice what their route usually costs."""
+    return routes.route_fare_outliers(written_clean_trips(spark, tables_dir, "route_fare_outliers"))
+
+
+def export_tables(clean: DataFrame, out_dir: str) -> DataFrame:
+    """Write every export as one CSV file and return their lines read back: report, line_no, label, value."""
+    lines = []
+    for report, build in exports.EXPORTS.items():
+        path = sinks.write_ordered_csv(build(clean), f"{out_dir}/{report}.csv", ["label", "value"], "place")
+        read = sinks.read_ordered_csv(clean.sparkSession, path, "label string, value double")
+        lines.append(read.select(F.lit(report).alias("report"), "line_no", "label", "value"))
+    return reduce(DataFrame.unionByName, lines)
+
+
+def export_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = written_clean_trips(spark, tables_dir, "export_summaries")
+    return export_tables(clean, new_run_dir(spark, "export_summaries"))
 
 
 def summarize(clean: DataFrame, out_dir: str) -> DataFrame:
@@ -131,6 +165,20 @@ def demand_model(spark: SparkSession, split: DataFrame, model_root: str) -> tupl
     return PipelineModel.load(path), path
 
 
+def record_model(spark: SparkSession, tables_dir: str, model_path: str) -> None:
+    """Note which model was saved last for a folder of tables, for jobs that only score."""
+    spark.createDataFrame([(model_path,)], "path string").write.mode("overwrite").parquet(_model_record(spark, tables_dir))
+
+
+def recorded_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The model saved last for a folder of tables. It fails if none was saved."""
+    return PipelineModel.load(spark.read.parquet(_model_record(spark, tables_dir)).first()["path"])
+
+
+def _model_record(spark: SparkSession, tables_dir: str) -> str:
+    return f"{_model_root(spark)}/last-{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _model_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/farebox/demand_models"
 
@@ -144,7 +192,8 @@ def _split_from_tables(spark: SparkSession, tables_dir: str, job: str) -> DataFr
 def train_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on train groups, save, reload and score every group with the reloaded model."""
     split = _split_from_tables(spark, tables_dir, "train_demand_model")
-    model, _ = demand_model(spark, split, _model_root(spark))
+    model, path = demand_model(spark, split, _model_root(spark))
+    record_model(spark, tables_dir, path)
     return demand.score(model, split).select("hora", "dia_semana", "zona", "demanda", "is_test", "prediction")
 
 
@@ -170,15 +219,27 @@ def predict_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_requests(read_table(spark, tables_dir, "demand_requests"), model_path, run)
 
 
+def forecast_requested_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast a week for every requested zone with the model that train_demand_model saved last. It reads no trips."""
+    return demand.forecast_week(recorded_model(spark, tables_dir), read_table(spark, tables_dir, "demand_requests"))
+
+
+def backtest_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the latest year's demand from the year before, beside that year's own counts."""
+    groups, prior = demand.last_two_years(written_clean_trips(spark, tables_dir, "backtest_demand_model"))
+    run = new_run_dir(spark, "backtest_demand_model")
+    return demand.backtest(sinks.write_parquet(groups, f"{run}/groups"), sinks.write_parquet(prior, f"{run}/prior"))
+
+
 def run_batch(
-    spark: SparkSession, source_dir: str, landing_dir: str, out_dir: str, table: str | None = CLEAN_TABLE
+    spark: SparkSession, source_dir: str, landing_dir: str, out_dir: str, table: str | None = CLEAN_TABLE, line_breaks: bool = False
 ) -> DataFrame:
     """The whole batch: land raw files once, clean and load trips, write summaries, train the model.
 
     Returns one row per stage with the rows it counted. Any failing stage raises.
     """
     landed = landing.land_raw_files(spark, source_dir, landing_dir).first()["file_count"]
-    raw = raw_csv.read_raw_trips(spark, landing_dir)
+    raw = raw_csv.read_raw_trips(spark, landing_dir, line_breaks)
     clean, counts = run_clean_job(spark, raw, out_dir, table)
     summarize(clean, out_dir).write.mode("overwrite").parquet(f"{out_dir}/trip_summary")
     summaries.overall_metrics(clean).write.mode("overwrite").parquet(f"{out_dir}/overall_metrics")
@@ -189,7 +250,7 @@ def run_batch(
     daily_rows = spark.read.parquet(f"{out_dir}/daily_summary").count()
     stages = [
         ("landed_files", landed),
-        ("raw_rows", raw.count()),
+        ("raw_rows", counts["raw_rows"]),
         ("timed_rows", counts["original_rows"]),
         ("valid_rows", counts["valid_rows"]),
         ("clean_rows", clean.count()),

@@ -43,7 +43,6 @@ def main(argv: list[str] | None = None) -> None:
     clean.add_argument("--tables", required=True)
     clean.add_argument("--out", required=True)
     clean.add_argument("--table", default=batch.CLEAN_TABLE)
-    clean.add_argument("--batches", type=int, default=1)
 
     run = commands.add_parser("batch", help="land, clean, load, summarize and train in one run")
     run.add_argument("--source", required=True)
@@ -72,7 +71,7 @@ def main(argv: list[str] | None = None) -> None:
         else:
             result.show(50, truncate=False)
     elif args.command == "clean":
-        _, counts = batch.run_clean_job(spark, read_trip_records(spark, args.tables), args.out, args.table, args.batches)
+        _, counts = batch.run_clean_job(spark, read_trip_records(spark, args.tables), args.out, args.table)
         print(counts)
     elif args.command == "batch":
         batch.run_batch(spark, args.source, args.landing, args.out, args.table).show(truncate=False)

@@ -6,7 +6,7 @@ the lazy result; nothing runs until the caller acts on it.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import cleaning, dashboard, demand, freshness, summaries
+from farebox.operators import cleaning, dashboard, demand, fleet, freshness, summaries
 from farebox.sources.tables import read_table, read_trip_records
 
 
@@ -268,3 +268,11 @@ def file_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return freshness.late_rows_by_day(file_freshness(spark, tables_dir))
+
+
+def peak_cabs_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.peak_cabs_by_day(clean(spark, tables_dir))
+
+
+def daily_revenue_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return freshness.daily_revenue_revisions(read_table(spark, tables_dir, "landing_files"), read_trip_records(spark, tables_dir))

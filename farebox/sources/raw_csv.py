@@ -20,10 +20,6 @@ from farebox.sources.files import filesystem
 from farebox.sources.tables import RAW_TRIP_SCHEMA
 
 
-def _positional_schema(width: int) -> T.StructType:
-    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-
-
 def _typed(text: Column, data_type: T.DataType) -> Column:
     """Text to the column's type; empty text and NaN are null, integral text like '1.0' is accepted."""
     text = F.when(text != "", text)
@@ -61,57 +57,80 @@ def file_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return headers.select("source_file", F.split("header", ",").alias("_header"))
 
 
-def _positions(headers: DataFrame) -> DataFrame:
-    """Per file, the 1-based field position of every known column (0 when the file lacks it)."""
-    return headers.select(
-        "source_file",
-        "_header",
-        *[
-            F.array_position(F.col("_header"), F.lit(f.name)).cast("int").alias(f"_pos_{f.name}")
-            for f in RAW_TRIP_SCHEMA.fields
-            if f.name != "source_file"
-        ],
-    )
-
+def _landed_fields(spark: SparkSession, landing_dir: str, headers: DataFrame, line_breaks: bool) -> DataFrame:
+    """One row per data line: _fields (its texts by position), source_file, its file's header and _place.
 
-def read_raw_trips(spark: SparkSession, landing_dir: str, line_breaks: bool = False) -> DataFrame:
-    """Every data line of every landed .csv file (case-sensitive suffix) as a typed raw trip row.
-
-    source_file is the file's name. Files not ending in .csv are ignored.
-    Column positions are resolved once per file; each row picks its fields by
-    position. Quotes inside quoted text are doubled, as CSV writers do. A line with
-    more fields than its file's header fails the read, since its values cannot be
-    told apart. With line_breaks, quoted text may span lines; Spark then reads
-    each file in one task, so leave it off for very large files.
+    _place orders the lines of a file from top to bottom: the part of the file that a
+    task reads, then the task's own running number. So the order is the same however
+    Spark splits the files. A line with more fields than its header fails the
+    read, since its values cannot be told apart.
     """
-    headers = _positions(file_headers(spark, landing_dir))
-    widest = headers.agg(F.max(F.size("_header"))).first()[0] or 0
-    width = max(widest, 1) + 1  # one more shows a line that is too long
+    widest = headers.agg(F.max(F.size("_header"))).first()[0] or 1
+    names = [f"_c{i}" for i in range(widest)]
+    # With one field more than any header has, Spark takes good lines for short ones and keeps their text in _line.
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*names, "_surplus", "_line"]])
     lines = (
-        spark.read.schema(_positional_schema(width))
+        spark.read.schema(schema)
         .option("header", False)
         .option("escape", '"')
         .option("multiLine", line_breaks)
+        .option("columnNameOfCorruptRecord", "_line")
         .option("pathGlobFilter", "*.csv")
         .csv(landing_dir)
     )
-    fields = lines.select(
-        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_fields"),
-        F.col("_metadata.file_name").alias("source_file"),
-    )
-    joined = fields.join(headers, "source_file", "inner")
+    place = F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("line"))
+    rows = lines.select(F.array(*names, "_surplus").alias("_fields"), "_line", F.col("_metadata.file_name").alias("source_file"), place.alias("_place"))
+    rows = rows.join(headers, "source_file")
     first, second = F.get("_fields", F.lit(0)), F.get("_fields", F.lit(1))
     maybe_header = first.eqNullSafe(F.get("_header", F.lit(0))) & second.eqNullSafe(F.get("_header", F.lit(1)))
     is_header = F.when(maybe_header, F.slice("_fields", 1, F.size("_header")) == F.col("_header")).otherwise(F.lit(False))
-    too_long = F.get("_fields", F.size("_header")).isNotNull()
+    # An empty surplus field reads as null, so commas are counted. Those inside quotes are left out only if they could matter.
+    def longer(text: Column) -> Column:
+        return F.length(text) - F.length(F.replace(text, F.lit(","))) >= F.size("_header")
+
+    too_long = F.col("_line").isNull() | (longer(F.col("_line")) & longer(F.regexp_replace("_line", '"[^"]*+"', "")))
     broken = F.raise_error(F.concat(F.lit("more fields than the header has in a line of "), "source_file")).cast("boolean")
-    rows = joined.where(~is_header).where(F.when(too_long, broken).otherwise(F.lit(True)))
-    picked = []
-    for f in RAW_TRIP_SCHEMA.fields:
-        if f.name == "source_file":
-            picked.append(F.col("source_file"))
-            continue
-        pos = F.col(f"_pos_{f.name}")
-        text = F.when(pos > 0, F.element_at(F.col("_fields"), F.greatest(pos, F.lit(1))))
-        picked.append(_typed(text, f.dataType).alias(f.name))
-    return rows.select(*picked)
+    return rows.where(~is_header).where(F.when(too_long, broken).otherwise(F.lit(True)))
+
+
+def _field(name: str) -> Column:
+    """The text that a line has under this name in its file's header; null if the file lacks it."""
+    return F.get("_fields", F.nullif(F.array_position("_header", F.lit(name)), F.lit(0)).cast("int") - 1)
+
+
+def read_raw_trips(spark: SparkSession, landing_dir: str, line_breaks: bool = False) -> DataFrame:
+    """Every data line of every landed .csv file (case-sensitive suffix) as a typed raw trip row.
+
+    source_file is the file's name. Files not ending in .csv are ignored. Quotes
+    inside quoted text are doubled, as CSV writers do. A line with more fields than its
+    file's header fails the read. With line_breaks, quoted text may span lines; Spark
+    then reads each file in one task, so leave it off for very large files.
+    """
+    rows = _landed_fields(spark, landing_dir, file_headers(spark, landing_dir), line_breaks)
+    return rows.select(*(F.col(f.name) if f.name == "source_file" else _typed(_field(f.name), f.dataType).alias(f.name) for f in RAW_TRIP_SCHEMA.fields))
+
+
+def read_published_trips(
+    spark: SparkSession, landing_dir: str, line_breaks: bool = False, reserved: tuple[str, ...] = ()
+) -> tuple[DataFrame, dict[str, str]]:
+    """Trip files as they are published: no row_id, and perhaps columns that are not known here.
+
+    Returns the typed rows, with source_order (file name, then place in the file) instead
+    of row_id, and the unknown columns as texts. Those keep their names unless
+    Spark would confuse them with a known or reserved one; the second result maps
+    the rows' column names to the names in the files.
+    """
+    headers = file_headers(spark, landing_dir)
+    known = {f.name for f in RAW_TRIP_SCHEMA.fields}
+    listed = headers.select(F.explode("_header").alias("name")).distinct().orderBy("name")
+    unknown, taken = {}, {name.lower() for name in (*known, *reserved, "source_order")}
+    for (name,) in listed.where(~F.col("name").isin(*known)).collect():
+        column = name
+        while column.lower() in taken:
+            column += "_text"
+        taken.add(column.lower())
+        unknown[column] = name
+    rows = _landed_fields(spark, landing_dir, headers, line_breaks)
+    typed = [_typed(_field(f.name), f.dataType).alias(f.name) for f in RAW_TRIP_SCHEMA.fields if f.name not in ("row_id", "source_file")]
+    texts = [_typed(_field(name), T.StringType()).alias(column) for column, name in unknown.items()]
+    return rows.select(F.struct("source_file", "_place").alias("source_order"), "source_file", *typed, *texts), unknown

@@ -200,7 +200,7 @@ def test_hot_key_copies_join_through_broadcast(spark):
 
 
 def test_times_with_anything_after_the_fraction_are_null(spark):
-    texts = ["05:00:00.5Z", "05:00:00.5+02:00", "05:00:0Z", "05:00:00. UTC", "05:00:00.25", "05:00:00"]
+    texts = ["05:00:00.5Z", "05:00:00.5+02:00", "05:00:0Z", "05:00:00. UTC", "05:00:5.", "05:00:00.", "05:00:00.25", "05:00:00"]
     rows = spark.createDataFrame([(i, f"2016-01-04 {t}") for i, t in enumerate(texts)], "i int, t string")
     got = rows.orderBy("i").select(parse_wallclock(F.col("t")).isNotNull().alias("ok")).collect()
-    assert [r["ok"] for r in got] == [False] * 4 + [True] * 2
+    assert [r["ok"] for r in got] == [False] * 6 + [True] * 2

@@ -121,3 +121,44 @@ def test_evaluation_without_test_rows(spark):
     )
     r = demand.evaluate_demand_model(scored).first()
     assert (r["test_rows"], r["rmse"], r["baseline_rmse"]) == (0, None, None)
+
+
+def _years(spark, counts: dict):
+    """Trips made up for the test: so many per (year, hour), all on the first Monday of the year and in one place."""
+    mondays = {2014: "2014-01-06", 2015: "2015-01-05", 2016: "2016-01-04"}
+    rows = [(f"{mondays[year]} {hour:02}:00:00", 40.75, -73.98) for (year, hour), n in counts.items() for _ in range(n)]
+    trips = spark.createDataFrame(rows, "t string, pickup_latitude double, pickup_longitude double")
+    return trips.withColumn("tpep_pickup_datetime", F.col("t").cast("timestamp_ntz"))
+
+
+def test_backtest_learns_from_the_year_before_alone(spark):
+    counts = {(2016, 5): 20, (2016, 6): 7, (2016, 7): 3, (2015, 5): 10, (2015, 6): 4, (2015, 7): 8, (2014, 6): 50}
+    groups, prior = demand.last_two_years(_years(spark, counts))
+    found = {r["hora"]: r for r in demand.backtest(groups, prior, maxIter=3).collect()}
+    assert {h: (r["demanda"], r["prior_demanda"]) for h, r in found.items()} == {5: (20, 10), 6: (7, None)}
+    assert all(7 < r["prediction"] < 11 for r in found.values())  # between the two groups of 2015
+    for gap in ({(2016, 5): 9}, {(2016, 5): 5, (2015, 5): 9}, {}):
+        assert demand.backtest(*demand.last_two_years(_years(spark, gap)), maxIter=1).count() == 0
+
+
+def test_last_year_predicts_better_than_its_mean(spark):
+    counts = {(year, hour): 6 + hour * 3 + (year == 2016) for year in (2015, 2016) for hour in range(24)}
+    rows = demand.backtest(*demand.last_two_years(_years(spark, counts)), maxIter=20).collect()
+    mean = sum(r["prior_demanda"] for r in rows) / len(rows)
+    assert sum((r["prediction"] - r["demanda"]) ** 2 for r in rows) < sum((mean - r["demanda"]) ** 2 for r in rows) / 4
+
+
+def test_forecast_needs_a_saved_model_but_no_trips(spark, scratch):
+    requests = [(1, 99, None, -69905, None, None), (2, 5, 3, None, 40.75, -73.98), (3, 5, 3, None, None, -73.98), (4, 1, 1, 7, 40.0, -73.0)]
+    schema = "request_id long, hora int, dia_semana int, zona long, pickup_latitude double, pickup_longitude double"
+    spark.createDataFrame(requests, schema).write.parquet(f"{scratch}/demand_requests.parquet")
+    with pytest.raises(Exception, match="last-"):
+        batch.forecast_requested_zones(spark, scratch)
+    groups = spark.createDataFrame([(h, d, -69905, h * 5, False) for h in range(24) for d in range(1, 8)], "hora int, dia_semana int, zona long, demanda long, is_test boolean")
+    demand.fit_demand_model(groups, maxIter=5).write().save(f"{scratch}/model")
+    batch.record_model(spark, scratch, f"{scratch}/model")
+    rows = batch.forecast_requested_zones(spark, scratch).collect()
+    assert {(r["zona"], r["dia_semana"], r["hora"]) for r in rows} == {(z, d, h) for z in (-69905, 7) for d in range(1, 8) for h in range(24)}
+    assert len(rows) == 336 and all(math.isfinite(r["prediction"]) and r["is_high_demand"] == (r["prediction"] > 50) for r in rows)
+    again = demand.predict_demand(batch.recorded_model(spark, scratch), spark.createDataFrame(requests, schema)).where("request_id = 2").first()
+    assert again["prediction"] == next(r["prediction"] for r in rows if (r["zona"], r["dia_semana"], r["hora"]) == (-69905, 3, 5))

@@ -6,20 +6,20 @@ import math
 import duckdb
 import pytest
 
-from farebox.operators import cleaning, dashboard, demand, freshness, summaries
+from farebox.operators import cleaning, dashboard, demand, fleet, freshness, routes, summaries
 from farebox.operators.reference_sql import CLEAN_TRIPS_SQL, over_clean_trips
-from farebox.plans import reports
+from farebox.plans import batch, reports
 
 TABLES = ("trip_records", "landing_files", "demand_requests", "dashboard_selections")
 
 
 def _statements():
     pairs = {"clean_trip_rows": CLEAN_TRIPS_SQL}
-    for module in (cleaning, summaries, dashboard, demand, freshness):
+    for module in (cleaning, summaries, dashboard, demand, freshness, fleet, routes):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()
-                if hasattr(reports, query):
+                if hasattr(reports, query) or query == "route_fare_outliers":
                     pairs[query] = over_clean_trips(getattr(module, name))
     return pairs
 
@@ -53,7 +53,8 @@ def tables(request, data_root):
 @pytest.mark.parametrize("query", sorted(STATEMENTS))
 def test_matches_duckdb(spark, tables, query):
     folder, con = tables
-    result = getattr(reports, query)(spark, folder)
+    result = getattr(reports, query, None) or getattr(batch, query)
+    result = result(spark, folder)
     expected = con.sql(STATEMENTS[query])
     assert result.columns == expected.columns
     assert _rows(result.collect()) == _rows(expected.fetchall())

@@ -1,10 +1,12 @@
 """Landed CSV files, the landing copy and the catalog table refresh (rows made up for the tests)."""
 
+import csv
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.plans import batch, reports
 from farebox.sources import landing, raw_csv, sinks
 from farebox.sources.tables import RAW_TRIP_SCHEMA
 
@@ -57,16 +59,25 @@ def test_land_once_and_rerun(spark, landed, scratch):
     assert raw_csv.read_raw_trips(spark, target).count() == 3
 
 
-def test_refresh_replaces_and_batches(spark, scratch):
-    rows = spark.range(1000).select(F.col("id").alias("row_id"), (F.col("id") * 2).alias("v"))
-    location = os.path.join(scratch, "table")
-    stale = spark.range(5).select((F.col("id") + 5000).alias("row_id"), F.col("id").alias("v"))
-    sinks.refresh_table(spark, stale, "refresh_probe", location, batches=1)
-    partial = rows.where("row_id < 300")
-    sinks.refresh_table(spark, partial, "refresh_probe", location, batches=2)
-    result = sinks.refresh_table(spark, rows, "refresh_probe", location, batches=4)
-    got = sorted(r["row_id"] for r in result.collect())
-    assert got == list(range(1000))
+def test_refresh_shows_the_old_table_until_the_new_one_is_whole(spark, scratch):
+    old, new = (spark.range(a, b).select(F.col("id").alias("row_id"), (F.col("id") * 2).alias("v")) for a, b in ((5000, 5005), (0, 1000)))
+    sinks.refresh_table(spark, old, "refresh_probe", f"{scratch}/1")
+    reader = spark.read.table("refresh_probe")
+    broken = new.withColumn("v", F.when(F.col("row_id") == 999, F.raise_error(F.lit("made up")).cast("long")).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="made up"):
+        sinks.refresh_table(spark, broken, "refresh_probe", f"{scratch}/2")
+    assert sorted(r["row_id"] for r in spark.read.table("refresh_probe").collect()) == list(range(5000, 5005))
+    result = sinks.refresh_table(spark, new, "refresh_probe", f"{scratch}/3", batch_rows=100)
+    assert sorted(r["row_id"] for r in result.collect()) == list(range(1000))
+    assert reader.count() == 5  # a reader that began before the switch
+    assert sum(n.endswith(".parquet") for n in os.listdir(f"{scratch}/3")) >= 10
+
+
+def test_a_table_with_other_columns_is_replaced(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/a")
+    spark.range(4).select(F.col("id").cast("string").alias("name")).write.parquet(f"{scratch}/b")
+    sinks.publish_table(spark, "columns_probe", f"{scratch}/a")
+    assert sinks.publish_table(spark, "columns_probe", f"{scratch}/b").columns == ["name"]
 
 
 def test_publish_replaces_table(spark, scratch):
@@ -101,3 +112,54 @@ def test_text_with_line_breaks_reads_back(spark, scratch):
     _write(scratch, "n.csv", 'row_id,store_and_fwd_flag,total_amount\n1,"two\nlines",12.5\n2,N,3\n')  # made up for the test
     rows = {r["row_id"]: (r["store_and_fwd_flag"], r["total_amount"]) for r in raw_csv.read_raw_trips(spark, scratch, line_breaks=True).collect()}
     assert rows == {1: ("two\nlines", 12.5), 2: ("N", 3.0)}
+
+
+@pytest.mark.parametrize("line", ["3,1.0,", "3,1.0,,", "3,1.0,,x", '3,"1.0",""'])
+def test_a_surplus_field_fails_even_if_it_is_empty(spark, scratch, line):
+    _write(scratch, "wide.csv", "row_id,total_amount,tip_amount,extra\n1,2.0,3.0,4.0\n5,6.0,,\n")
+    _write(scratch, "r.csv", 'row_id,total_amount\n4,"1.0"\n')
+    assert raw_csv.read_raw_trips(spark, scratch).count() == 3
+    _write(scratch, "r.csv", f"row_id,total_amount\n{line}\n")  # corrupted on purpose
+    with pytest.raises(Exception, match="more fields than the header"):
+        raw_csv.read_raw_trips(spark, scratch).collect()
+
+
+PUBLISHED = "tpep_pickup_datetime,tpep_dropoff_datetime,total_amount,store_and_fwd_flag,Hour,note\n"
+
+
+@pytest.mark.parametrize("split", ["1k", "7k", "128m"])
+def test_published_files_keep_the_first_copy_however_they_are_split(spark, scratch, split):
+    def trip(minute: int, tag: str) -> str:
+        return f'2016-01-04 05:{minute:02}:00,2016-01-04 06:00:00,9.5,N,{tag},"a ""b"", \\ {tag} "\n'
+
+    _write(scratch, "b.csv", PUBLISHED + "".join(trip(i % 50, f"b{i}") for i in range(400)))
+    _write(scratch, "a.csv", PUBLISHED.replace(",note", ",other") + "".join(trip(i % 10, f"a{i}") for i in range(300)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        clean = batch.clean_published_files(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert clean.columns[-4:] == ["is_weekend", "Hour_text", "note", "other"] and "row_id" not in clean.columns
+    got = sorted((r["source_file"], r["tpep_pickup_datetime"].minute, r["Hour_text"], r["note"], r["other"]) for r in clean.collect())
+    want = [("a.csv", i, f"a{i}", None, f'a "b", \\ a{i} ') for i in range(10)] + [("b.csv", i, f"b{i}", f'a "b", \\ b{i} ', None) for i in range(10, 50)]
+    assert got == want
+
+
+def test_exports_are_ordered_files(spark, sf0001, scratch):
+    clean = reports.clean(spark, sf0001).cache()
+    lines = {}
+    for r in batch.export_tables(clean, scratch).orderBy("report", "line_no").collect():
+        lines.setdefault(r["report"], []).append((r["line_no"], r["label"], r["value"]))
+    assert sorted(n for n in os.listdir(scratch) if n.endswith(".csv")) == sorted(f"{name}.csv" for name in lines)
+    for name, rows in lines.items():
+        with open(f"{scratch}/{name}.csv", newline="", encoding="utf-8") as file:
+            read = list(csv.DictReader(file))
+        assert [(i, r["label"], float(r["value"]) if r["value"] else None) for i, r in enumerate(read, 1)] == rows
+    assert [label for _, label, _ in lines["weekday"]] == ["Segunda", "Terça", "Quarta", "Quinta", "Sexta", "Sábado", "Domingo"]
+    assert [label for _, label, _ in lines["hourly"]] == [str(h) for h in sorted(int(label) for _, label, _ in lines["hourly"])]
+    daily = {str(r["date"]): r["total_revenue"] for r in reports.daily_summary(spark, sf0001).collect()}
+    assert [(label, value) for _, label, value in lines["daily"]] == [(d, pytest.approx(daily[d])) for d in sorted(daily)]
+    for name in ("payment", "vendor"):
+        labels = [label for _, label, _ in lines[name]]
+        assert labels == sorted(labels) and sum(v for *_, v in lines[name]) == pytest.approx(sum(daily.values()))
