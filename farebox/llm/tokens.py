@@ -23,6 +23,10 @@ from farebox.llm.bytetext import IS_SPACE
 #: White space of the split pattern besides the ASCII characters that texts are cut at.
 WIDE_SPACE = "[\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
 
+#: Letters beyond Latin, Greek and Cyrillic. The tokenizer may go by another edition of Unicode than this
+#: process, so it splits pieces with them itself.
+FOREIGN = "[\u0500-\U0010ffff]"
+
 #: The split pattern of byte-level BPE.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -56,25 +60,33 @@ class PieceEncoder:
         self.tokenizer = load_tokenizer(path)
         self.model = self.tokenizer.model
         added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(added) or "(?!)")
+        self.whole = re.compile("|".join([FOREIGN, *added]))
         self.uncut = re.compile("|".join([WIDE_SPACE, *added]))
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
+        self.parts: dict[str, list[int]] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 14, np.int64)
 
-    def _merge(self, part: str) -> list:
-        return self.model.tokenize(part.encode().decode("latin-1").translate(BYTE_LETTERS))
+    def _merge(self, part: str) -> list[int]:
+        """Ids of one part of a split piece. Pieces that differ in their punctuation only share most parts."""
+        ids = self.parts.get(part)
+        if ids is None:
+            ids = self.parts[part] = [t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(BYTE_LETTERS))]
+        return ids
 
-    def _ids(self, piece: str) -> list[int]:
-        if self.added.search(piece):
+    def _ids(self, piece: str, plain: bool = False) -> list[int]:
+        if not plain and self.whole.search(piece):
             return self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return [t.id for part in SPLIT.findall(piece) for t in self._merge(part)]
+        if piece[piece[0] == " " :].isalpha():
+            return self._merge(piece)
+        return [i for part in SPLIT.findall(piece) for i in self._merge(part)]
 
     def _learn(self, pieces: list[bytes]) -> None:
-        got = [self._ids(p.decode()) for p in pieces]
+        plain = not self.whole.search(b"\n".join(pieces).decode())
+        got = [self._ids(p.decode(), plain) for p in pieces]
         sizes = np.fromiter(map(len, got), np.int64, len(got))
         flat = np.fromiter((i for ids in got for i in ids), np.uint32, int(sizes.sum()))
         count = len(self.known)
