@@ -26,7 +26,7 @@ CUES = ("token", "secret", "password", "api_key", "apikey", "iban")
 
 MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP_RUN, IP = re.compile(r"[0-9.]+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP_RUN, DOTTED = re.compile(r"[0-9.]+"), re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 CARD_RUN, CARD = re.compile(r"[\x200-9-]+"), re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/@:?#]+:[^\s/@?#]+(?=@)")
@@ -48,8 +48,20 @@ def _is_card(text: str) -> bool:
     return 16 <= len(digits := _digits(text)) <= 19 and passes_luhn(digits)
 
 
-def _is_ip(text: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 if len(part) < 4000 else False for part in text.split("."))
+def _cards(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    return (match.span() for match in CARD.finditer(text, start, end) if _is_card(match[0]))
+
+
+def _ips(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Take the numbers of each dotted row four by four. Leading zeros don't count."""
+    for row in DOTTED.finditer(text, start, end):
+        first, parts = row.start(), row[0].split(".")
+        for place in range(0, len(parts) - 3, 4):
+            four = parts[place : place + 4]
+            last = first + sum(map(len, four)) + 3
+            if all(len(digits) <= 3 and int(digits or 0) <= 255 for digits in (part.lstrip("0") for part in four)):
+                yield first, last
+            first = last + 1
 
 
 def _is_iban(text: str) -> bool:
@@ -80,18 +92,17 @@ def find_spans(text: str) -> list[Span]:
         spans[kind].append((kind, start, end))
         done[kind] = end
 
-    def of_run(kind: str, at: int, run: re.Pattern, form: re.Pattern, valid: Callable[[str], bool]) -> None:
+    def of_run(kind: str, at: int, run: re.Pattern, within: Callable[[str, int, int], Iterator[tuple[int, int]]]) -> None:
         if at >= done[kind]:
             end = run.match(text, at).end()
-            for match in form.finditer(text, at, end):
-                if valid(match[0]):
-                    add(kind, *match.span())
+            for span in within(text, at, end):
+                add(kind, *span)
             done[kind] = end
 
     for last, anchor in _anchors().iter(text):
         if anchor == "0":
-            of_run("ip", last, IP_RUN, IP, _is_ip)
-            of_run("card", last, CARD_RUN, CARD, _is_card)
+            of_run("ip", last, IP_RUN, _ips)
+            of_run("card", last, CARD_RUN, _cards)
         elif anchor == "@":
             start = last
             while start > done["email"] and text[start - 1] in MAIL_NAME:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -137,15 +138,36 @@ def test_packing_loses_no_byte_and_overfills_no_sequence(docs):
     assert all(np.bincount(sequence, [10, 90, 50, 40, 5]) <= length) and offset.min() == 0
 
 
+def _digits(text: str) -> str:
+    return re.sub("[^0-9]", "", text)
+
+
+def _plain_spans(text: str) -> list[tuple[str, int, int]]:
+    """The patterns as they stand, each followed by its check."""
+
+    def luhn(digits: str) -> bool:
+        return sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    forms = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: max(map(int, x.split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 16 <= len(_digits(x)) <= 19 and luhn(_digits(x))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 8 <= len(_digits(x)) <= 15),
+    }
+    return [(kind, *m.span()) for kind, (form, valid) in forms.items() for m in re.finditer(form, text) if valid(m[0])]
+
+
 def test_personal_data_equals_the_plain_patterns():
     dice = random.Random(3)
-    parts = ["1", "22", ".", "-", " ", "+", "@", "a.b", "c", "(", ")", "4111111111111111", "10.0.0.1", "a@b.co", "é", "300"]
+    parts = ["1", "22", ".", "-", " ", "+", "@", "a.b", "c", "(", ")", "4111111111111111", "10.0.0.1", "a@b.co", "é", "300", "0007"]
     for _ in range(3000):
         text = "".join(dice.choices(parts, k=dice.randint(0, 30)))
-        want = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
-        for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
-            want += [("ip", *m.span())] if max(map(int, m[0].split("."))) <= 255 else []
-        assert [s for s in personal_data.find_spans(text) if s[0] in ("email", "ip")] == want
+        assert [s for s in personal_data.find_spans(text) if s[0] in personal_data.KINDS[:4]] == _plain_spans(text)
+    zeros = "0" * 5000 + "1.2.3.4"
+    assert ("ip", 0, len(zeros)) in personal_data.find_spans(zeros)
+    start = time.process_time()
+    assert not personal_data.find_spans("7" * 1_000_000) and not personal_data.find_spans("7." * 500_000 + "999")[250_000:]
+    assert time.process_time() - start < 30
     made_up = 'mail a@b.org, token = "0123456789abcdef0123"'  # not a real address or token
     assert personal_data.masked(made_up, personal_data.find_spans(made_up)) == 'mail [EMAIL], token = "[SECRET]"'
 
