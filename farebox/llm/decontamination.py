@@ -29,8 +29,8 @@ SEEDS = ((0, 1, 3, 6, 7),)
 #: A passage counts if so many of WINDOW successive words agree.
 WINDOW, AGREEING = 13, 11
 
-#: Shorter items have to occur whole; items below this many words name no passage of their own.
-LEAST_WORDS = 8
+#: Items shorter than a window occur as a whole. From this many words on, one of them may be replaced.
+REPLACED_FROM = 8
 
 #: Text bytes of the benchmark that are sent to the tasks at once.
 BLOCK_BYTES = 16 << 20
@@ -57,18 +57,31 @@ class _Block:
         _, data, offsets = next(bytetext.runs(items["text"].combine_chunks(), limit=2**62))
         self.words = bytetext.words(data, offsets, bytetext.LETTERS)
         self.sizes = np.bincount(self.words.row, minlength=len(items))
-        self.seeds = []
-        for places in SEEDS:
-            value = _seeds(self.words, places)
-            at = np.flatnonzero((value != 0) & (self.sizes[self.words.row[: len(value)]] >= LEAST_WORDS))
-            at = at[np.argsort(value[at])]
-            table = np.zeros(1 << _TABLE_BITS, bool)
-            table[value[at] >> np.uint64(64 - _TABLE_BITS)] = True
-            self.seeds.append((places, value[at], at, table))
-
-    def hits(self, found: bytetext.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        self.starts = np.searchsorted(self.words.row, np.arange(len(items)))
+        size = self.sizes[self.words.row]
+        place = np.arange(len(size)) - self.starts[self.words.row]
+        self.long = [self._listed(places, size >= WINDOW) for places in SEEDS]
+        # A short item is found by all its words, or by either half of the first eight, as one replaced word spares the other.
+        half = REPLACED_FROM // 2
+        halves = (size >= REPLACED_FROM) & (size < WINDOW) & (place % half == 0) & (place < REPLACED_FROM)
+        self.short = [self._listed(tuple(range(n)), (size == n) & (place == 0)) for n in np.unique(self.sizes) if 0 < n < REPLACED_FROM]
+        self.short.append(self._listed(tuple(range(half)), halves))
+
+    def _listed(self, places: tuple[int, ...], wanted: np.ndarray) -> tuple:
+        """The seeds that begin at wanted words, ascending, with these words and a table of the seeds' first bits."""
+        value = _seeds(self.words, places)
+        at = np.flatnonzero((value != 0) & wanted[: len(value)])
+        at = at[np.argsort(value[at])]
+        table = np.zeros(1 << _TABLE_BITS, bool)
+        table[value[at] >> np.uint64(64 - _TABLE_BITS)] = True
+        return places, value[at], at, table
+
+    @staticmethod
+    def _hits(seeds: list[tuple], found: bytetext.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a document's word and a benchmark word that begin equal seeds, some at a time."""
-        for places, known, at, table in self.seeds:
+        for places, known, at, table in seeds:
+            if not len(at):
+                continue
             value = _seeds(found, places)
             word = np.flatnonzero(table[value >> np.uint64(64 - _TABLE_BITS)] & (value != 0))
             low, high = (np.searchsorted(known, value[word], side) for side in ("left", "right"))
@@ -79,10 +92,23 @@ class _Block:
                 which = np.searchsorted(ends, hit, "right")
                 yield word[which], at[low[which] + hit - (ends - count)[which]]
 
+    def _whole(self, found: bytetext.Words) -> Iterator[np.ndarray]:
+        """Row, item, first and last word of short items."""
+        for word, item_word in self._hits(self.short, found):
+            item = self.words.row[item_word]
+            size, first = self.sizes[item], word - (item_word - self.starts[item])
+            reach = np.arange(WINDOW - 1)
+            here, there = first[:, None] + reach, self.starts[item][:, None] + reach
+            inside = (reach < size[:, None]) & (here >= 0) & (here < len(found.hash))
+            here, there = here.clip(0, len(found.hash) - 1), there.clip(0, len(self.words.hash) - 1)
+            equal = inside & (found.row[here] == found.row[word][:, None]) & (found.hash[here] == self.words.hash[there])
+            keep = equal.sum(1) >= size - (size >= REPLACED_FROM)
+            yield np.stack([found.row[word], item, first, first + size - 1])[:, keep]
+
     def passages(self, found: bytetext.Words) -> pa.Table:
         """One row per hit whose surroundings agree: row, item and the window's first and last word."""
-        out = [np.zeros((4, 0), np.int64)]
-        for word, item_word in self.hits(found):
+        out = [np.zeros((4, 0), np.int64), *self._whole(found)]
+        for word, item_word in self._hits(self.long, found):
             reach = np.arange(1 - WINDOW, WINDOW + SEEDS[0][-1])
             here, there = word[:, None] + reach, item_word[:, None] + reach
             inside = (here >= 0) & (here < len(found.hash)) & (there >= 0) & (there < len(self.words.hash))
@@ -92,7 +118,7 @@ class _Block:
             equal = equal[:, WINDOW - 1 :] - np.pad(equal, ((0, 0), (1, 0)))[:, : -WINDOW]
             item = self.words.row[item_word]
             best = equal.argmax(1)
-            keep = equal.max(1) >= np.where(self.sizes[item] < WINDOW, self.sizes[item], AGREEING)
+            keep = equal.max(1) >= AGREEING
             first = word + reach[0] + best
             out.append(np.stack([found.row[word], item, first, first + WINDOW - 1])[:, keep])
         row, item, first, last = np.concatenate(out, 1)
@@ -124,7 +150,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Return doc_id, item_id, first_word and last_word for every document that holds a passage of an item.
 
     The words are counted from 0 in the document, from the first to the last
-    agreeing window. Null and empty texts hold nothing; an item without an id
+    agreeing window. Texts are searched whole. Items of fewer words than a window
+    count where they occur whole, from eight words on with one word replaced; so an
+    item of one word is found wherever that word stands. Null and empty texts hold nothing; an item without an id
     is reported with a null one, and repeated rows are reported once each.
     """
     items = benchmark.select("item_id", "text").where(F.char_length("text") > 0)
