@@ -2,7 +2,8 @@
 
 Lengths are UTF-8 bytes, one more for the end mark after each piece. Longest
 pieces go first, each into the open sequence it fills best. If none has room, a
-sequence of the length that costs least per byte is opened. At the end every
+sequence is opened of the length that costs least per byte of what it can still get:
+its own length, or all pieces not yet placed if they are less. At the end every
 sequence shrinks to the shortest permitted length that holds its contents.
 
 Every task packs its own rows, some megabytes at a time, so nothing is shuffled
@@ -52,8 +53,7 @@ def best_fit(sizes: np.ndarray, costs: dict[int, int]) -> tuple[np.ndarray, np.n
     No size may exceed the longest permitted length. Ties go to the earlier piece.
     """
     lengths = sorted(costs)
-    # the cheapest length per byte among those that hold a size, by the shortest that does
-    cheapest = [min(lengths[i:], key=lambda x: costs[x] / x) for i in range(len(lengths))]
+    waiting = int(sizes.sum())
     rooms: list[tuple[int, int]] = []
     taken: list[int] = []
     opened: list[int] = []
@@ -64,11 +64,12 @@ def best_fit(sizes: np.ndarray, costs: dict[int, int]) -> tuple[np.ndarray, np.n
         if found < len(rooms):
             room, number = rooms.pop(found)
         else:
-            number, room = len(taken), cheapest[bisect_left(lengths, size)]
+            number, room = len(taken), min(lengths[bisect_left(lengths, size) :], key=lambda x: costs[x] / min(x, waiting))
             taken.append(0)
             opened.append(room)
         sequence[piece], offset[piece] = number, taken[number]
         taken[number] += size
+        waiting -= size
         if room > size:
             insort(rooms, (room - size, number))
     return sequence, offset, np.array(lengths)[np.searchsorted(lengths, taken)]

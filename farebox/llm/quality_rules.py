@@ -30,8 +30,8 @@ RATES = {"symbol_rate": 0.1, "capital_rate": 1.5, "word_length": 6.0, "repeated_
 #: Multiple of the distance between the median and the lowest twentieth at which a rate is unusual.
 SPREADS = 6.0
 
-#: Groups with fewer documents use the limits of their whole language.
-LEAST_GROUP = 100
+#: A group's limits are averaged with those of its whole language, which weigh as much as so many of its documents.
+LANGUAGE_WEIGHT = 100
 
 SKETCH_SIZE = 400
 
@@ -140,11 +140,11 @@ def judge_quality(measured: DataFrame) -> DataFrame:
     groups = measured.groupBy("lang", "source").agg(F.count("*").alias("size"), *sketches)
     groups = stored(groups, "quality_sketches")
     languages = groups.groupBy("lang").agg(*(F.kll_merge_agg_double(name).alias(name) for name in RATES))
-    limits = (
-        groups.select("lang", "source", F.when(F.col("size") >= LEAST_GROUP, _limits(groups)).alias("own"))
-        .join(languages.select(F.col("lang").alias("of"), _limits(languages).alias("shared")), F.col("lang").eqNullSafe(F.col("of")))
-        .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.coalesce("own", "shared").alias("limits"))
-    )
+    own = groups.select("lang", "source", "size", _limits(groups).alias("own"))
+    shared = languages.select(F.col("lang").alias("of"), _limits(languages).alias("shared"))
+    weight = F.col("size") / (F.col("size") + LANGUAGE_WEIGHT)
+    blended = F.struct(*((weight * F.col(f"own.{name}") + (1 - weight) * F.col(f"shared.{name}")).alias(name) for name in RATES))
+    limits = own.join(shared, F.col("lang").eqNullSafe(F.col("of"))).select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), blended.alias("limits"))
     rates = _rates("doc.measures")
     unusual = F.array_compact(F.array(*(F.when(rate > F.col(f"limits.{name}"), name) for name, rate in rates.items())))
     base_failed = (F.col("doc.measures.n_words") < 10) | (

@@ -138,6 +138,34 @@ def test_packing_loses_no_byte_and_overfills_no_sequence(docs):
     assert all(np.bincount(sequence, [10, 90, 50, 40, 5]) <= length) and offset.min() == 0
 
 
+@pytest.mark.parametrize(("sizes", "best"), [([30, 30], [64]), ([60, 60, 8, 8], [64, 100]), ([200, 30, 20, 10], [200, 64]), ([90, 90, 90], [200, 100])])
+def test_sequences_open_at_the_length_that_suits_what_is_left(sizes, best):
+    costs = {64: 74, 100: 110, 200: 210}
+    sequence, _, length = packing.best_fit(np.array(sizes), costs)
+    assert sorted(length.tolist()) == sorted(best) and all(np.bincount(sequence, sizes) <= length)
+
+    def cheapest(rest: list[int], bins: list[int]) -> int:
+        """The least cost over every way to share out the pieces."""
+        if not rest:
+            return sum(min(cost for length, cost in costs.items() if length >= used) for used in bins)
+        ways = [[*bins[:i], used + rest[0], *bins[i + 1 :]] for i, used in enumerate(bins) if used + rest[0] <= 200]
+        return min(cheapest(rest[1:], way) for way in [*ways, [*bins, rest[0]]])
+
+    assert sum(costs[x] for x in length.tolist()) == cheapest(sizes, [])
+
+
+def test_limits_change_smoothly_with_the_size_of_a_source(spark):
+    """Made-up texts: one source is full of capitals, and its limit leaves that of the language gradually."""
+    rows = [(i, "plain words " * 8, "en", "big") for i in range(400)]
+    kept = {}
+    for size in (99, 101):
+        loud = [(1000 + i, "LOUD WORDS " * (8 + i % 3), "en", "loud") for i in range(size)]
+        docs = spark.createDataFrame(rows + loud, "doc_id long, text string, lang string, source string")
+        kept[size] = quality_rules.judge_quality(quality_rules.text_measures(docs)).groupBy("source", "kept").count().collect()
+    shares = [{(r["source"], r["kept"]) for r in found} for found in kept.values()]
+    assert shares[0] == shares[1]
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
