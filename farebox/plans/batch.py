@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import cleaning, dashboard, demand, exports, routes, summaries
+from farebox.operators import cleaning, dashboard, demand, durations, exports, hotspots, routes, summaries, surges
 from farebox.sources import landing, raw_csv, sinks
 from farebox.sources.files import exists as _exists
 from farebox.sources.storage import new_run_dir, shared_dir
@@ -84,6 +84,28 @@ def route_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.route_fare_outliers(written_clean_trips(spark, tables_dir, "route_fare_outliers"))
 
 
+def demand_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places and dates with far more pickups than usual there."""
+    return surges.demand_surges(written_clean_trips(spark, tables_dir, "demand_surges"))
+
+
+def pickup_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy pickup cells, joined with their busy neighbours into areas."""
+    cells = hotspots.pickup_cells(cleaning.clean_trips(read_trip_records(spark, tables_dir)))
+    return hotspots.join_busy_cells(sinks.write_parquet(cells, f"{new_run_dir(spark, 'pickup_hotspots')}/cells"))
+
+
+def estimate_trip_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimate the latest month's trip minutes by a model of all earlier trips, saved and loaded before it scores."""
+    run = new_run_dir(spark, "estimate_trip_duration")
+    clean = sinks.write_parquet(cleaning.clean_trips(read_trip_records(spark, tables_dir)), f"{run}/clean_trips")
+    training, latest = durations.split_latest_month(clean)
+    if training.isEmpty():
+        return durations.without_estimates(latest)
+    durations.fit_duration_model(training).write().save(f"{run}/model")
+    return durations.estimate_durations(PipelineModel.load(f"{run}/model"), training, latest)
+
+
 def export_tables(clean: DataFrame, out_dir: str) -> DataFrame:
     """Write every export as one CSV file and return their lines read back: report, line_no, label, value."""
     lines = []

@@ -6,7 +6,7 @@ the lazy result; nothing runs until the caller acts on it.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import cleaning, dashboard, demand, fleet, freshness, summaries
+from farebox.operators import cleaning, dashboard, demand, fleet, freshness, release, sharing, summaries
 from farebox.sources.tables import read_table, read_trip_records
 
 
@@ -276,3 +276,14 @@ def peak_cabs_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_revenue_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return freshness.daily_revenue_revisions(read_table(spark, tables_dir, "landing_files"), read_trip_records(spark, tables_dir))
+
+
+# Routes
+
+
+def shared_ride_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sharing.shared_ride_savings(clean(spark, tables_dir))
+
+
+def release_trip_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return release.release_trip_groups(clean(spark, tables_dir))
