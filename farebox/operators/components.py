@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.sources.sinks import write_parquet
 from farebox.sources.storage import new_run_dir
 
 
@@ -22,7 +21,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _written(links: DataFrame) -> DataFrame:
-    return write_parquet(links, new_run_dir(links.sparkSession, "components"))
+    path = new_run_dir(links.sparkSession, "components")
+    links.write.option("compression", "zstd").parquet(path)
+    return links.sparkSession.read.schema(links.schema).parquet(path)
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
