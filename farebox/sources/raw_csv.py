@@ -4,9 +4,8 @@ Files in one landing area may list their columns in different orders. The
 header of every file is read on its own: the file listing is metadata only and
 Spark tasks read just the first line of each file, so this costs about a
 kilobyte per file. All data lines are then read in one splittable scan as rows
-of positional text fields, joined to their file's header (a table of one row per
-file) and each typed column is picked
-from its file's position.
+of positional text fields. Each is joined to what its file's header says of the
+places of the columns, a table of one row per file that is sent to every task.
 """
 
 from urllib.parse import unquote
@@ -58,7 +57,7 @@ def file_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _landed_fields(spark: SparkSession, landing_dir: str, headers: DataFrame, line_breaks: bool) -> DataFrame:
-    """One row per data line: _fields (its texts by position), source_file, its file's header and _place.
+    """One row per data line: _fields (its texts by position), source_file, the columns of `headers` and _place.
 
     _place orders the lines of a file from top to bottom: the part of the file that a
     task reads, then the task's own running number. So the order is the same however
@@ -80,7 +79,7 @@ def _landed_fields(spark: SparkSession, landing_dir: str, headers: DataFrame, li
     )
     place = F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("line"))
     rows = lines.select(F.array(*names, "_surplus").alias("_fields"), "_line", F.col("_metadata.file_name").alias("source_file"), place.alias("_place"))
-    rows = rows.join(headers, "source_file")
+    rows = rows.join(F.broadcast(headers), "source_file")
     first, second = F.get("_fields", F.lit(0)), F.get("_fields", F.lit(1))
     maybe_header = first.eqNullSafe(F.get("_header", F.lit(0))) & second.eqNullSafe(F.get("_header", F.lit(1)))
     is_header = F.when(maybe_header, F.slice("_fields", 1, F.size("_header")) == F.col("_header")).otherwise(F.lit(False))
@@ -93,9 +92,23 @@ def _landed_fields(spark: SparkSession, landing_dir: str, headers: DataFrame, li
     return rows.where(~is_header).where(F.when(too_long, broken).otherwise(F.lit(True)))
 
 
-def _field(name: str) -> Column:
-    """The text that a line has under this name in its file's header; null if the file lacks it."""
-    return F.get("_fields", F.nullif(F.array_position("_header", F.lit(name)), F.lit(0)).cast("int") - 1)
+def _landed_columns(spark: SparkSession, landing_dir: str, headers: DataFrame, columns: dict[str, tuple[str, T.DataType]], line_breaks: bool) -> DataFrame:
+    """source_file, _place and the given columns of every data line, by their names in the files and their types.
+
+    A column that a file lacks is null there. Where the columns lie is found once per
+    file. Those of one type are converted together, as an array: an expression for each
+    would make a method too long for the JVM to compile.
+    """
+    types = {data_type.typeName(): data_type for _, data_type in columns.values()}
+    of_type = {kind: [c for c, (_, data_type) in columns.items() if data_type == types[kind]] for kind in types}
+    places = {kind: F.array(*(F.array_position("_header", F.lit(columns[c][0])).cast("int") - 1 for c in of_type[kind])) for kind in types}
+    rows = _landed_fields(spark, landing_dir, headers.withColumns({f"_{kind}_at": at for kind, at in places.items()}), line_breaks)
+
+    def values(kind: str) -> Column:
+        return F.transform(f"_{kind}_at", lambda at: _typed(F.get("_fields", at), types[kind])).alias(f"_{kind}")
+
+    rows = rows.select("source_file", "_place", *map(values, types))
+    return rows.select("source_file", "_place", *(F.get(f"_{t.typeName()}", F.lit(of_type[t.typeName()].index(c))).alias(c) for c, (_, t) in columns.items()))
 
 
 def read_raw_trips(spark: SparkSession, landing_dir: str, line_breaks: bool = False) -> DataFrame:
@@ -106,8 +119,8 @@ def read_raw_trips(spark: SparkSession, landing_dir: str, line_breaks: bool = Fa
     file's header fails the read. With line_breaks, quoted text may span lines; Spark
     then reads each file in one task, so leave it off for very large files.
     """
-    rows = _landed_fields(spark, landing_dir, file_headers(spark, landing_dir), line_breaks)
-    return rows.select(*(F.col(f.name) if f.name == "source_file" else _typed(_field(f.name), f.dataType).alias(f.name) for f in RAW_TRIP_SCHEMA.fields))
+    columns = {f.name: (f.name, f.dataType) for f in RAW_TRIP_SCHEMA.fields if f.name != "source_file"}
+    return _landed_columns(spark, landing_dir, file_headers(spark, landing_dir), columns, line_breaks).select(*RAW_TRIP_SCHEMA.names)
 
 
 def read_published_trips(
@@ -130,7 +143,7 @@ def read_published_trips(
             column += "_text"
         taken.add(column.lower())
         unknown[column] = name
-    rows = _landed_fields(spark, landing_dir, headers, line_breaks)
-    typed = [_typed(_field(f.name), f.dataType).alias(f.name) for f in RAW_TRIP_SCHEMA.fields if f.name not in ("row_id", "source_file")]
-    texts = [_typed(_field(name), T.StringType()).alias(column) for column, name in unknown.items()]
-    return rows.select(F.struct("source_file", "_place").alias("source_order"), "source_file", *typed, *texts), unknown
+    columns = {f.name: (f.name, f.dataType) for f in RAW_TRIP_SCHEMA.fields if f.name not in ("row_id", "source_file")}
+    columns |= {column: (name, T.StringType()) for column, name in unknown.items()}
+    rows = _landed_columns(spark, landing_dir, headers, columns, line_breaks)
+    return rows.select(F.struct("source_file", "_place").alias("source_order"), "source_file", *(F.col(f"`{c}`") for c in columns)), unknown

@@ -46,6 +46,16 @@ def test_reads_each_file_by_its_own_header(spark, landed):
     assert rows[2]["store_and_fwd_flag"] is None and rows[2]["tip_amount"] is None
 
 
+def test_rows_are_not_shuffled_to_find_their_header(spark, landed):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        plan = raw_csv.read_raw_trips(spark, landed)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_land_once_and_rerun(spark, landed, scratch):
     target = os.path.join(scratch, "area")
     os.makedirs(target)
