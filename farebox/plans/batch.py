@@ -41,10 +41,17 @@ def run_clean_job(
     return clean, counts
 
 
+def run_landed_clean_job(
+    spark: SparkSession, landing_dir: str, out_dir: str, table: str | None = CLEAN_TABLE, line_breaks: bool = False
+) -> tuple[DataFrame, dict]:
+    """The cleaning job over landed CSV files. It reads its rows twice, so they are parsed once and kept as Parquet."""
+    raw = sinks.write_parquet(raw_csv.read_raw_trips(spark, landing_dir, line_breaks), f"{out_dir}/raw_trips")
+    return run_clean_job(spark, raw, out_dir, table)
+
+
 def clean_landed_trips(spark: SparkSession, landing_dir: str, line_breaks: bool = False) -> DataFrame:
     """The clean trip table built from landed CSV files, as written by the cleaning job."""
-    raw = raw_csv.read_raw_trips(spark, landing_dir, line_breaks)
-    clean, _ = run_clean_job(spark, raw, new_run_dir(spark, "clean_trips"))
+    clean, _ = run_landed_clean_job(spark, landing_dir, new_run_dir(spark, "clean_trips"), line_breaks=line_breaks)
     return clean
 
 
@@ -261,8 +268,7 @@ def run_batch(
     Returns one row per stage with the rows it counted. Any failing stage raises.
     """
     landed = landing.land_raw_files(spark, source_dir, landing_dir).first()["file_count"]
-    raw = raw_csv.read_raw_trips(spark, landing_dir, line_breaks)
-    clean, counts = run_clean_job(spark, raw, out_dir, table)
+    clean, counts = run_landed_clean_job(spark, landing_dir, out_dir, table, line_breaks)
     summarize(clean, out_dir).write.mode("overwrite").parquet(f"{out_dir}/trip_summary")
     summaries.overall_metrics(clean).write.mode("overwrite").parquet(f"{out_dir}/overall_metrics")
     summaries.duration_percentiles(clean).write.mode("overwrite").parquet(f"{out_dir}/duration_percentiles")

@@ -56,6 +56,11 @@ def test_rows_are_not_shuffled_to_find_their_header(spark, landed):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_the_cleaning_job_parses_landed_files_once(spark, landed, scratch):
+    clean, counts = batch.run_landed_clean_job(spark, landed, f"{scratch}/out", table=None)
+    assert spark.read.parquet(f"{scratch}/out/raw_trips").count() == counts["raw_rows"] == clean.count() == 3
+
+
 def test_land_once_and_rerun(spark, landed, scratch):
     target = os.path.join(scratch, "area")
     os.makedirs(target)
