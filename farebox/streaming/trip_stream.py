@@ -4,7 +4,8 @@ Each micro-batch is cleaned exactly as the batch job cleans a table, then
 de-duplicated against every earlier batch: a trip whose key (pickup, distance,
 total) was already kept is dropped whenever it arrives. Keys of earlier batches
 are read from the clean output itself, which is partitioned by pickup month, so
-a batch reads only the months it touches.
+a batch reads only the months it touches. They are not shuffled: the hashes of the
+batch's own keys are sent to every task that reads them, and only those that match go on.
 
 Every output of batch N is written under batch_id=N and overwritten if the
 batch is replayed, and the earlier-batch keys exclude batch N and later, so a
@@ -30,6 +31,9 @@ from farebox.sources.tables import RAW_TRIP_SCHEMA, nan_to_null
 
 PICKUP = "tpep_pickup_datetime"
 
+#: Files that a batch writes for each pickup month at most. With more, later batches spend their time on opening files.
+FILES_PER_MONTH = 4
+
 
 def _clean_output_schema(spark: SparkSession) -> T.StructType:
     """Columns of the clean output: the clean table's, then the pickup_month and batch_id partitions."""
@@ -64,11 +68,14 @@ def _new_clean_rows(candidates: DataFrame, batch_id: int, clean_dir: str) -> Dat
     spark = candidates.sparkSession
     if not _exists(clean_dir):
         return candidates
+    key = F.xxhash64(*DEDUP_KEY).alias("key")
     seen = (
         _read_clean(spark, clean_dir)
         .where(F.col("batch_id") < batch_id)
-        .select("pickup_month", *DEDUP_KEY)
+        .select("pickup_month", *DEDUP_KEY, key)
         .join(candidates.select("pickup_month").distinct(), "pickup_month", "left_semi")
+        .join(F.broadcast(candidates.select(key)), "key", "left_semi")
+        .drop("key")
     )
     same_trip = [candidates["pickup_month"] == seen["pickup_month"]] + [candidates[c].eqNullSafe(seen[c]) for c in DEDUP_KEY]
     return candidates.join(seen, same_trip, "left_anti")
@@ -86,7 +93,8 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     )
     new_rows = _new_clean_rows(candidates, batch_id, clean_dir).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     (
-        new_rows.write.mode("overwrite")
+        new_rows.repartition("pickup_month", F.pmod("row_id", F.lit(FILES_PER_MONTH)))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("pickup_month", "batch_id")
         .parquet(clean_dir)

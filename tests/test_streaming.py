@@ -84,3 +84,10 @@ def test_replayed_batch_writes_nothing_twice(spark, sf0001, tmp_path):
     batch_keys = reports.clean(spark, sf0001).select("row_id")
     assert stream.select("row_id").exceptAll(batch_keys).isEmpty()
     assert batch_keys.exceptAll(stream.select("row_id")).isEmpty()
+
+
+def test_a_batch_writes_few_files_for_each_month(spark, sf0001, tmp_path):
+    trips = read_table(spark, sf0001, "trip_records").repartition(8)
+    trip_stream.process_batch(trips, 0, str(tmp_path))
+    for month in (tmp_path / "clean").glob("pickup_month=*"):
+        assert len(list(month.glob("batch_id=0/*.parquet"))) <= trip_stream.FILES_PER_MONTH
