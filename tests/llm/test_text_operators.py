@@ -56,6 +56,20 @@ def test_repeated_text_is_removed_as_by_brute_force(docs):
     assert _by_id(repeated_text.remove_repeats(docs, crowd=1)) == want
 
 
+@pytest.mark.parametrize("letters", [1, 2, 4])
+def test_repeated_windows_are_those_found_one_by_one(letters):
+    dice = np.random.default_rng(letters)
+    for size in (50, 51, 130, 3000):
+        text = dice.integers(97, 97 + letters, size).astype(np.uint8)
+        text[size // 2 : size // 2 + 60] = text[: len(text[size // 2 : size // 2 + 60])]
+        owner, valid = np.sort(dice.integers(0, 9, size)), np.arange(size) <= size - 50
+        least = {}
+        for i in np.flatnonzero(valid):
+            least.setdefault(text[i : i + 50].tobytes(), owner[i])
+        want = [bool(v) and least[text[i : i + 50].tobytes()] < owner[i] for i, v in enumerate(valid)]
+        assert repeated_text.repeated_windows(text, owner, valid).tolist() == want
+
+
 def test_surroundings_of_one_anchor_are_dealt_out_over_many_shards():
     passage = "a passage that very many documents hold, each with other words around it"
     data = [f"{hashlib.sha256(b'%d' % i).hexdigest()}{passage}{hashlib.sha256(b'-%d' % i).hexdigest()}".encode() for i in range(500)]
