@@ -29,7 +29,8 @@ def shared_ride_savings(clean: DataFrame, minutes: int = 5) -> DataFrame:
     trips = routed_trips(clean).groupBy(*ROUTE, F.col("tpep_pickup_datetime").alias("start")).agg(F.count("*").alias("trips"))
     daily = [*ROUTE, "date"]
     chains = _chained(trips.withColumns({"date": F.to_date("start"), "end": F.col("start")}), daily, minutes)
-    chains = _whole([*daily, "chain"], chains).withColumn("last", F.max("chain").over(Window.partitionBy(*daily)))
+    # The date's last chain is known while its trips are in order, so that its chains need no sort of their own.
+    chains = _whole([*daily, "chain", "last"], chains.withColumn("last", F.max("chain").over(Window.partitionBy(*daily))))
     chains = chains.withColumn("part", F.when(F.col("chain") == 1, "first").when(F.col("chain") == F.col("last"), "last").otherwise("between"))
     pairs = F.floor(F.col("trips") / 2)
     parts = _whole([*daily, "part"], chains, F.sum(F.when(F.col("part") == "between", pairs)).alias("settled"))

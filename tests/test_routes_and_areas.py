@@ -35,6 +35,11 @@ def test_shared_rides_are_the_most_pairs(spark, minutes):
     assert {r["pickup_lat_cell"] - 4000: (r["trips"], r["saved_rides"]) for r in found} == {i: (len(t), _most_pairs(t, minutes)) for i, t in routes.items()}
 
 
+def test_shared_rides_sort_each_trip_once_within_its_date(spark):
+    plan = sharing.shared_ride_savings(_trips(spark, []))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Sort ") == 2  # trips within each date, then the dates of each route
+
+
 def test_surges_exceed_the_weekdays_before(spark):
     def week(place: float, number: int, trips: int) -> list[tuple]:
         return [(number * 7 * 1440, place, -73.9, None, None)] * trips
