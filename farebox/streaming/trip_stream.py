@@ -6,6 +6,7 @@ total) was already kept is dropped whenever it arrives. Keys of earlier batches
 are read from the clean output itself, which is partitioned by pickup month, so
 a batch reads only the months it touches. They are not shuffled: the hashes of the
 batch's own keys are sent to every task that reads them, and only those that match go on.
+These are sent to the batch's rows in turn, which therefore stay where they are too.
 
 Every output of batch N is written under batch_id=N and overwritten if the
 batch is replayed, and the earlier-batch keys exclude batch N and later, so a
@@ -78,7 +79,8 @@ def _new_clean_rows(candidates: DataFrame, batch_id: int, clean_dir: str) -> Dat
         .drop("key")
     )
     same_trip = [candidates["pickup_month"] == seen["pickup_month"]] + [candidates[c].eqNullSafe(seen[c]) for c in DEDUP_KEY]
-    return candidates.join(seen, same_trip, "left_anti")
+    # Kept trips have different keys, so hardly more of them match than the batch has rows.
+    return candidates.join(F.broadcast(seen), same_trip, "left_anti")
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:

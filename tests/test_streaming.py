@@ -91,3 +91,17 @@ def test_a_batch_writes_few_files_for_each_month(spark, sf0001, tmp_path):
     trip_stream.process_batch(trips, 0, str(tmp_path))
     for month in (tmp_path / "clean").glob("pickup_month=*"):
         assert len(list(month.glob("batch_id=0/*.parquet"))) <= trip_stream.FILES_PER_MONTH
+
+
+def test_a_batch_is_compared_with_earlier_trips_where_it_lies(spark, sf0001, tmp_path):
+    trip_stream.process_batch(read_table(spark, sf0001, "trip_records"), 0, str(tmp_path))
+    batch = trip_stream._read_clean(spark, f"{tmp_path}/clean").drop("batch_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        new = trip_stream._new_clean_rows(batch, 1, f"{tmp_path}/clean")
+        joins = [line for line in new._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftAnti" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(joins) == 1 and "BroadcastHashJoin" in joins[0]
+    assert new.isEmpty()
