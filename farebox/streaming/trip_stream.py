@@ -20,6 +20,8 @@ one file each.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,8 +38,12 @@ PICKUP = "tpep_pickup_datetime"
 FILES_PER_MONTH = 4
 
 
+@cache
 def _clean_output_schema(spark: SparkSession) -> T.StructType:
-    """Columns of the clean output: the clean table's, then the pickup_month and batch_id partitions."""
+    """Columns of the clean output: the clean table's, then the pickup_month and batch_id partitions.
+
+    Planning the cleaning step takes about a second, so a session does it once and not for every batch.
+    """
     empty = spark.createDataFrame([], RAW_TRIP_SCHEMA)
     clean = cleaning.clean_trips(empty).schema
     return T.StructType(clean.fields + [T.StructField("pickup_month", T.DateType()), T.StructField("batch_id", T.LongType())])

@@ -105,3 +105,12 @@ def test_a_batch_is_compared_with_earlier_trips_where_it_lies(spark, sf0001, tmp
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(joins) == 1 and "BroadcastHashJoin" in joins[0]
     assert new.isEmpty()
+
+
+def test_batches_share_one_plan_of_the_clean_columns(spark, sf0001, tmp_path, monkeypatch):
+    planned = []
+    clean_trips = trip_stream.cleaning.clean_trips
+    monkeypatch.setattr(trip_stream.cleaning, "clean_trips", lambda raw: planned.append(1) or clean_trips(raw))
+    for batch_id in range(3):
+        trip_stream.process_batch(read_table(spark, sf0001, "trip_records").where(F.col("row_id") % 3 == batch_id), batch_id, str(tmp_path))
+    assert len(planned) <= 4  # once for each batch, and once for the columns
