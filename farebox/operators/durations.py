@@ -24,6 +24,9 @@ FEATURES = {
     "rate": "coalesce(RatecodeID, -1)",
 }
 
+#: Training trips that a task of the forest reads at most, about. Each takes some 300 bytes while the forest grows.
+TASK_TRIPS = 250_000
+
 FOREST_PARAMS = dict(numTrees=40, maxDepth=8, minInstancesPerNode=10, subsamplingRate=0.7, seed=42)
 
 
@@ -34,12 +37,18 @@ def split_latest_month(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     return located.where(F.to_date(PICKUP) < latest), located.where(F.to_date(PICKUP) >= latest)
 
 
+def dealt_out(training: DataFrame, task_trips: int = TASK_TRIPS) -> DataFrame:
+    """The same trips in parts of about `task_trips`, however large the files are that they are read from. Fewer stay as they are."""
+    parts = -(-training.count() // task_trips)
+    return training.repartition(parts, "row_id") if parts > 1 else training
+
+
 def fit_duration_model(training: DataFrame, **params) -> PipelineModel:
     """Fit a forest to the logarithm of the minutes, so that a few very long trips don't raise all estimates."""
     features = ", ".join(f"{sql} AS {name}" for name, sql in FEATURES.items())
     forest = RandomForestRegressor(labelCol="log_minutes", predictionCol="log_estimate", **{**FOREST_PARAMS, **params})
     stages = [SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"), VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]
-    return Pipeline(stages=stages).fit(training.withColumn("log_minutes", F.log1p(MINUTES)))
+    return Pipeline(stages=stages).fit(dealt_out(training).withColumn("log_minutes", F.log1p(MINUTES)))
 
 
 def estimate_durations(model: PipelineModel, training: DataFrame, trips: DataFrame) -> DataFrame:

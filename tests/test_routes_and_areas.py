@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.operators import durations, hotspots, release, sharing, surges
 
@@ -112,3 +113,11 @@ def test_durations_are_learned_from_earlier_months(spark):
     assert scored[scored["row_id"] >= len(rows) - 2]["predicted_min"].nunique() == 1  # alike in all but the minutes
     assert (scored["actual_min"] - scored["predicted_min"]).abs().mean() < (scored["actual_min"] - scored["route_min"]).abs().mean()
     assert durations.without_estimates(latest).collect() == []
+
+
+def test_one_large_file_of_trips_is_dealt_out_for_training(spark):
+    trips = spark.range(2000).withColumnRenamed("id", "row_id").coalesce(1)  # made up for the test
+    parts = durations.dealt_out(trips, task_trips=250).groupBy(F.spark_partition_id()).agg(F.collect_list("row_id").alias("rows")).collect()
+    assert max(len(part.rows) for part in parts) < 500
+    assert sorted(row for part in parts for row in part.rows) == list(range(2000))
+    assert durations.dealt_out(trips, task_trips=2000) is trips
